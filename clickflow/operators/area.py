@@ -69,13 +69,13 @@ def with_geocoded_area(responses: DataFrame) -> DataFrame:
 
 
 def fill_missing_area(enriched: DataFrame, geocoded: DataFrame) -> DataFrame:
-    """Fill province and city from geocoder answers where both are still null.
+    """Fill province and city from geocoder answers for unlisted cells lacking both.
 
     ``enriched`` comes from :func:`enrich_area_left`.  Only rows that need a
     lookup take part in the join; the others bypass it, and the answer table
     (one row per point) is broadcast only when it is measured to be small.
     """
-    needs = (F.col("province").isNull() & F.col("city").isNull()
+    needs = (~F.col("matched") & F.col("province").isNull() & F.col("city").isNull()
              & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     tagged = enriched.withColumn("_needs", needs)
     answers = maybe_broadcast(geocoded.dropDuplicates(["latitude", "longitude"]).select(

@@ -68,11 +68,15 @@ def parse_messages(records: DataFrame) -> DataFrame:
     Output adds: id, seq, text, v (variant), event_type, ts_ms, reason.
     """
     text = F.col("value").cast("string")
+    # The parse sits inside a one-element explode (a Generate node).  Filters
+    # on decoded fields cannot be pushed below a Generate, so Catalyst does not
+    # copy the parse into each pushed-down predicate: every message is parsed
+    # exactly once, however many fields and filters use it.
     parsed = records.select(
         record_id("topic", "partition", "offset").alias("id"),
         "topic", "partition", F.col("offset").alias("seq"), "append_time",
         text.alias("text"),
-        F.try_parse_json(text).alias("v"),
+        F.explode(F.array(F.try_parse_json(text))).alias("v"),
     )
     v = F.col("v")
     et_field = _field(v, "eventId")

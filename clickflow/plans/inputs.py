@@ -17,13 +17,13 @@ from clickflow.operators.decode import decode_all, distinct_messages
 from clickflow.operators.products import product_rows
 from clickflow.operators.select import REWARD
 from clickflow.operators.users import launch_rows
-from clickflow.tables import load
+from clickflow.tables import load, load_spread
 
 KEY = ["topic", "partition", "seq"]
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "app_records")
+    return load_spread(spark, data_dir, "app_records")
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:

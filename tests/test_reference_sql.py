@@ -1,0 +1,24 @@
+"""Each job with reference SQL returns exactly what the SQL states."""
+
+import os
+
+import pytest
+
+from clickflow.jobs import JOBS, RUN_DEPENDENT
+from clickflow.plans.sql import available, reference_sql
+from tests.compare import compare, duck_connection
+
+NAMES = [n for n in available() if n in JOBS]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_root):
+    path = os.path.join(data_root, request.param)
+    return path, duck_connection(path)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference(spark, dataset, name):
+    path, con = dataset
+    problems = compare(JOBS[name](spark, path), con, reference_sql(name), RUN_DEPENDENT.get(name, ()))
+    assert not problems, "\n".join(problems)
