@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.geohash import geohash
-from clickflow.operators.sizing import maybe_broadcast
+from clickflow.operators.sizing import fits_broadcast, maybe_broadcast, null_safe_key
 
 GEOCODER_COMPONENT = "$.regeocode.addressComponent"
 
@@ -28,30 +28,48 @@ def read_area_dictionary(area_dict: DataFrame) -> DataFrame:
     return latest.select("geohash", "a.province", "a.city", "a.region")
 
 
-def _dictionary_side(areas: DataFrame) -> DataFrame:
-    return maybe_broadcast(areas.select(
-        "geohash", F.col("province").alias("d_province"), F.col("city").alias("d_city"),
-        F.col("region").alias("d_region"), F.lit(True).alias("d_hit")))
+def _dictionary_side(areas: DataFrame) -> tuple[DataFrame, bool]:
+    side = areas.select(
+        F.col("geohash").alias("d_geohash"), F.col("province").alias("d_province"),
+        F.col("city").alias("d_city"), F.col("region").alias("d_region"))
+    small = fits_broadcast(side)
+    return (F.broadcast(side) if small else side), small
+
+
+def _join_dictionary(events: DataFrame, areas: DataFrame, how: str) -> DataFrame:
+    """Join events to the dictionary on their geohash.
+
+    Broadcast when the dictionary is measured small; otherwise a shuffled join
+    whose null cells are spread over partitions (see ``null_safe_key``).
+    """
+    cells = with_geohash(events)
+    side, small = _dictionary_side(areas)
+    if small:
+        joined = cells.join(side, F.col("geohash") == F.col("d_geohash"), how)
+    else:
+        cells = cells.withColumn("_cell", null_safe_key(F.col("geohash"), F.col("id")))
+        joined = cells.join(side, F.col("_cell") == F.col("d_geohash"), how).drop("_cell")
+    return joined
 
 
 def enrich_area_inner(events: DataFrame, areas: DataFrame) -> DataFrame:
     """Keep events whose cell is listed; take the dictionary's area fields."""
-    joined = with_geohash(events).join(_dictionary_side(areas), "geohash", "inner")
+    joined = _join_dictionary(events, areas, "inner")
     return (joined.withColumn("province", F.col("d_province"))
             .withColumn("city", F.col("d_city"))
             .withColumn("region", F.col("d_region"))
-            .drop("d_province", "d_city", "d_region", "d_hit"))
+            .drop("d_geohash", "d_province", "d_city", "d_region"))
 
 
 def enrich_area_left(events: DataFrame, areas: DataFrame) -> DataFrame:
     """All events; a listed cell sets the area, otherwise the payload's stands."""
-    joined = with_geohash(events).join(_dictionary_side(areas), "geohash", "left")
-    hit = F.coalesce(F.col("d_hit"), F.lit(False))
+    joined = _join_dictionary(events, areas, "left")
+    hit = F.col("d_geohash").isNotNull()
     return (joined.withColumn("matched", hit)
             .withColumn("province", F.when(hit, F.col("d_province")).otherwise(F.col("province")))
             .withColumn("city", F.when(hit, F.col("d_city")).otherwise(F.col("city")))
             .withColumn("region", F.when(hit, F.col("d_region")).otherwise(F.col("region")))
-            .drop("d_province", "d_city", "d_region", "d_hit"))
+            .drop("d_geohash", "d_province", "d_city", "d_region"))
 
 
 def with_geocoded_area(responses: DataFrame) -> DataFrame:
@@ -71,28 +89,34 @@ def with_geocoded_area(responses: DataFrame) -> DataFrame:
 def fill_missing_area(enriched: DataFrame, geocoded: DataFrame) -> DataFrame:
     """Fill province and city from geocoder answers for unlisted cells lacking both.
 
-    ``enriched`` comes from :func:`enrich_area_left`.  Only rows that need a
-    lookup take part in the join; the others bypass it, and the answer table
-    (one row per point) is broadcast only when it is measured to be small.
+    ``enriched`` comes from :func:`enrich_area_left`.  The answer table (one row
+    per point) is broadcast when measured small, and the lookup is then one
+    left join whose condition also requires that the row needs it.  A large
+    answer table is joined by a shuffle on the point, with only the rows that
+    need a lookup taking part; the others bypass the join.
     """
     needs = (~F.col("matched") & F.col("province").isNull() & F.col("city").isNull()
              & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     tagged = enriched.withColumn("_needs", needs)
-    answers = maybe_broadcast(geocoded.dropDuplicates(["latitude", "longitude"]).select(
+    answers = geocoded.dropDuplicates(["latitude", "longitude"]).select(
         F.col("latitude").alias("g_lat"), F.col("longitude").alias("g_lon"),
-        F.col("province").alias("g_province"), F.col("city").alias("g_city")))
-    ask = tagged.where(F.col("_needs")).join(
-        answers, (F.col("latitude") == F.col("g_lat")) & (F.col("longitude") == F.col("g_lon")), "left")
+        F.col("province").alias("g_province"), F.col("city").alias("g_city"))
+    on_point = (F.col("latitude") == F.col("g_lat")) & (F.col("longitude") == F.col("g_lon"))
+    if fits_broadcast(answers):
+        looked_up = tagged.join(F.broadcast(answers), F.col("_needs") & on_point, "left")
+    else:
+        asked = tagged.where(F.col("_needs")).join(answers, on_point, "left")
+        looked_up = asked.unionByName(tagged.where(~F.col("_needs")), allowMissingColumns=True)
     found = F.col("g_province").isNotNull() | F.col("g_city").isNotNull()
-    ask = (ask.withColumn("province", F.col("g_province")).withColumn("city", F.col("g_city"))
-           .withColumn("source", F.when(found, F.lit("geocoder")).otherwise(F.lit("none")))
-           .drop("g_lat", "g_lon", "g_province", "g_city"))
-    rest = tagged.where(~F.col("_needs")).withColumn(
-        "source",
-        F.when(F.col("matched"), F.lit("dictionary"))
-        .when(F.col("province").isNotNull() | F.col("city").isNotNull(), F.lit("payload"))
-        .otherwise(F.lit("none")))
-    return ask.unionByName(rest).drop("_needs")
+    source = (F.when(F.col("matched"), F.lit("dictionary"))
+              .when(F.col("_needs") & found, F.lit("geocoder"))
+              .when(~F.col("_needs") & (F.col("province").isNotNull() | F.col("city").isNotNull()),
+                    F.lit("payload"))
+              .otherwise(F.lit("none")))
+    return (looked_up.withColumn("source", source)
+            .withColumn("province", F.when(F.col("_needs"), F.col("g_province")).otherwise(F.col("province")))
+            .withColumn("city", F.when(F.col("_needs"), F.col("g_city")).otherwise(F.col("city")))
+            .drop("g_lat", "g_lon", "g_province", "g_city", "_needs"))
 
 
 def points_to_geocode(enriched: DataFrame) -> DataFrame:

@@ -11,15 +11,28 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     """True when ``df`` has at most ``limit`` rows (counts at most limit+1)."""
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     return df.limit(limit + 1).count() <= limit
 
 
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def maybe_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Hint a broadcast for ``df`` when its row count is within ``limit``.
 
     Otherwise the frame is returned unchanged and Catalyst picks a shuffled
     join, with adaptive execution splitting skewed keys.
     """
     return F.broadcast(df) if fits_broadcast(df, limit) else df
+
+
+def null_safe_key(key, salt) -> "F.Column":
+    """Join key that spreads rows whose key is null.
+
+    In a shuffled equi-join every null key hashes to the same partition, so a
+    table with many null keys (events without coordinates, say) piles them on
+    one task.  Such rows never match; giving each a distinct key that no real
+    key can equal (a NUL-prefixed row id) spreads them evenly.  Pair it with a
+    ``key IS NOT NULL`` condition so they still never match.
+    """
+    return F.coalesce(key, F.concat(F.lit("\u0000"), salt.cast("string")))
