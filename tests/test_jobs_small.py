@@ -63,7 +63,9 @@ def test_visit_pairing(spark):
 
 
 def test_gift_pricing_as_of(spark):
-    t = lambda s: dt.datetime.fromtimestamp((BASE_MS + s * 1000) / 1000, dt.timezone.utc)
+    def t(s):
+        return dt.datetime.fromtimestamp((BASE_MS + s * 1000) / 1000, dt.timezone.utc)
+
     changes = spark.createDataFrame(
         [(1, "rose", 1.0, t(0), t(0), 0), (1, "rose", 2.0, t(0), t(10), 0), (1, "rose", 2.0, t(0), t(20), 1),
          (1, "rose", 2.0, t(0), t(20), 1), (2, "car", 100.0, t(0), t(0), 0)],
@@ -107,7 +109,9 @@ def test_first_seen_and_running_counts(spark):
 
 
 def test_latest_detail_rules(spark):
-    t = lambda s: dt.datetime.fromtimestamp(s, dt.timezone.utc)
+    def t(s):
+        return dt.datetime.fromtimestamp(s, dt.timezone.utc)
+
     cols = ("id string, device_id string, event_type string, is_new int, os string, province string, "
             "channel string, device_type string, event_ms long, date string, hour string, process_time timestamp")
     rows = spark.createDataFrame([
