@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import audience as au
-from clickflow.plans.inputs import rooms
+from clickflow.plans.inputs import rooms, stage
 
 
 def live_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def snapshot_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_idle_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return au.expire_idle_rooms(rooms(spark, data_dir)).select(
+    return au.expire_idle_rooms(stage(spark, rooms(spark, data_dir), "rooms")).select(
         "anchor_id", "spell", "start_ms", "end_ms", "uv", "pv", "online")
 
 

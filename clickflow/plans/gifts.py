@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import gifts as gi
 from clickflow.operators.users import running_totals
-from clickflow.plans.inputs import gift_changes, rewards
+from clickflow.plans.inputs import gift_changes, rewards, stage
 from clickflow.sources.dimensions import read_dimension_changes as poll_changes
 
 HOUR_MS = 3_600_000
@@ -45,28 +45,45 @@ def gift_trails(priced: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     ordered partial trails per (anchor, hour), then the hour pieces joined in
     order per anchor (one piece per hour of activity).
     """
-    pieces = priced.groupBy("anchor_id", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("_bucket")).agg(
-        F.expr("listagg(name, '_') WITHIN GROUP (ORDER BY ts_ms, seq, id)").alias("_piece"))
-    return pieces.groupBy("anchor_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_bucket", "_piece"))),
-                                 lambda p: p["_piece"]), "_").alias("trail"))
+    return anchor_earnings(priced, bucket_ms).select("anchor_id", "trail")
 
 
 def anchor_totals(priced: DataFrame) -> DataFrame:
+    """Exact points, reward count and unknown rewards per anchor."""
     return priced.groupBy("anchor_id").agg(
         F.sum(gi.exact_points()).cast("double").alias("points"),
         F.count(F.lit(1)).alias("rewards"),
         F.count_if(~F.col("priced")).alias("unknown"))
 
 
+def anchor_earnings(priced: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Trail, exact points, rewards and unknown rewards per anchor in one pass.
+
+    Level one groups by (anchor, hour): an ordered partial trail and partial
+    sums.  Level two joins the pieces in hour order and adds the sums.  Both
+    levels shuffle only by anchor (and hour), and a busy anchor's rewards are
+    spread over its hours at level one.
+    """
+    pieces = priced.groupBy("anchor_id", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("_bucket")).agg(
+        F.expr("listagg(name, '_') WITHIN GROUP (ORDER BY ts_ms, seq, id)").alias("_piece"),
+        F.sum(gi.exact_points()).alias("_points"),
+        F.count(F.lit(1)).alias("_rewards"),
+        F.count_if(~F.col("priced")).alias("_unknown"))
+    return pieces.groupBy("anchor_id").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_bucket", "_piece"))),
+                                 lambda p: p["_piece"]), "_").alias("trail"),
+        F.sum("_points").cast("double").alias("points"),
+        F.sum("_rewards").alias("rewards"),
+        F.sum("_unknown").alias("unknown"))
+
+
 def anchor_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    priced = priced_rewards(spark, data_dir)
-    return gift_trails(priced).join(anchor_totals(priced), "anchor_id") \
-        .select("anchor_id", "trail", "points", "rewards", "unknown")
+    return anchor_earnings(priced_rewards(spark, data_dir)).select(
+        "anchor_id", "trail", "points", "rewards", "unknown")
 
 
 def running_gift_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    priced = priced_rewards(spark, data_dir).withColumn("_p", gi.exact_points())
+    priced = stage(spark, priced_rewards(spark, data_dir), "priced-rewards").withColumn("_p", gi.exact_points())
     counted = running_totals(priced, ["anchor_id"],
                              {"_total": F.col("_p"), "total_rewards": F.lit(1).cast("long")})
     return counted.select("id", "anchor_id", "ts_ms", F.col("_p").cast("double").alias("points"),

@@ -17,6 +17,7 @@ from clickflow.operators.decode import decode_all, distinct_messages
 from clickflow.operators.products import product_rows
 from clickflow.operators.select import REWARD
 from clickflow.operators.users import launch_rows
+from clickflow.session import work_dir
 from clickflow.tables import load, load_spread
 
 KEY = ["topic", "partition", "seq"]
@@ -69,3 +70,16 @@ def geocoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gift_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "gift_changes")
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate that a job reads more than once, and read it back.
+
+    Without this, every use re-runs the scan and JSON decode behind it.  The
+    table goes to a fresh folder under the session's shared checkpoint
+    location, so it also cuts the lineage: a lost executor re-reads it instead
+    of re-decoding the messages.
+    """
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

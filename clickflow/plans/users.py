@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import area as ar
 from clickflow.operators import users as us
-from clickflow.plans.inputs import areas, geocoded, launches
+from clickflow.plans.inputs import KEY, areas, geocoded, launches, stage
 
 
 def located_launches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Launches with their area: dictionary, else payload, else geocoder answer."""
+    """Launches with their area: dictionary, else payload, else geocoder answer.
+
+    Staged once, because first-seen flagging reads the launches twice.
+    """
     left = ar.enrich_area_left(launches(spark, data_dir), areas(spark, data_dir))
-    return ar.fill_missing_area(left, geocoded(spark, data_dir))
+    located = ar.fill_missing_area(left, geocoded(spark, data_dir)).select(
+        *KEY, "id", "ts_ms", "device_id", "is_new", "province", "city", "region")
+    return stage(spark, located, "located-launches")
 
 
 def flag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return us.flag_first_seen(launches(spark, data_dir)).select(
+    return us.flag_first_seen(stage(spark, launches(spark, data_dir), "launches")).select(
         "id", "device_id", "ts_ms", "is_new", "is_first_seen")
 
 
@@ -26,10 +31,11 @@ def new_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_users_dictionary_only(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = ar.enrich_area_inner(launches(spark, data_dir), areas(spark, data_dir))
+    kept = stage(spark, kept.select(*KEY, "id", "ts_ms", "device_id", "province"), "listed-launches")
     return us.launches_by_province(us.flag_first_seen(kept))
 
 
 def running_launch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    flagged = us.flag_first_seen(located_launches(spark, data_dir))
+    flagged = stage(spark, us.flag_first_seen(located_launches(spark, data_dir)), "flagged-launches")
     return us.running_counts(flagged, ["province", "is_first_seen"]).select(
         "id", "province", "is_first_seen", "running_n")

@@ -24,7 +24,7 @@ from clickflow.operators import users as us
 from clickflow.operators import visits as vi
 from clickflow.functions.properties import int_property, text_property
 from clickflow.operators.decode import decode_all, reject_malformed
-from clickflow.plans.gifts import anchor_totals, gift_trails
+from clickflow.plans.gifts import anchor_earnings, anchor_totals
 from clickflow.sinks.keyvalue import TableHash
 from clickflow.sinks.partitioned import read_partitioned, write_partitioned
 from clickflow.streaming import products as sp
@@ -168,8 +168,7 @@ def start_anchor_gifts(spark: SparkSession, records: DataFrame, folder: str, set
 def read_anchor_gifts(spark: SparkSession, folder: str, changes: DataFrame) -> DataFrame:
     facts = FactTable(spark, _p(folder, "rewards"), KEY)
     priced = gi.enrich_gifts_as_of(facts.read(), gi.gift_validity_ranges(changes))
-    return gift_trails(priced).join(anchor_totals(priced), "anchor_id") \
-        .select("anchor_id", "trail", "points", "rewards", "unknown")
+    return anchor_earnings(priced).select("anchor_id", "trail", "points", "rewards", "unknown")
 
 
 # New users -------------------------------------------------------------------
