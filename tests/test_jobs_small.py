@@ -123,3 +123,17 @@ def test_latest_detail_rules(spark):
     assert got == [("01", 2), ("02", 3)]
     assert sorted(map(tuple, wh.latest_detail(wh.latest_detail(rows)).collect())) == \
         sorted(map(tuple, wh.latest_detail(rows).collect()))
+
+
+def test_visits_do_not_depend_on_bucket_size(spark, data_root):
+    import os
+
+    from clickflow.plans.inputs import rooms
+    from clickflow.plans.sql import reference_sql
+    from tests.compare import compare, duck_connection
+
+    path = os.path.join(data_root, "sf0.01")
+    for bucket_ms in (1, 7_000, 86_400_000 * 30):
+        problems = compare(vi.pair_visits(rooms(spark, path), bucket_ms), duck_connection(path),
+                           reference_sql("pair_visits"))
+        assert not problems, (bucket_ms, problems)
