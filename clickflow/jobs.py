@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     "new_users_by_province": users.new_users_by_province,
     "new_users_dictionary_only": users.new_users_dictionary_only,
     "running_launch_counts": users.running_launch_counts,
+    "new_users_approx": users.new_users_approx,
     "latest_detail": warehouse.latest_detail,
     "hourly_event_counts": warehouse.hourly_event_counts,
     "event_warehouse": warehouse.event_warehouse,

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow.operators import area as ar
+from clickflow.operators import bloom
 from clickflow.operators import users as us
 from clickflow.plans.inputs import KEY, areas, geocoded, launches, stage
 
@@ -39,3 +41,35 @@ def running_launch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = stage(spark, us.flag_first_seen(located_launches(spark, data_dir)), "flagged-launches")
     return us.running_counts(flagged, ["province", "is_first_seen"]).select(
         "id", "province", "is_first_seen", "running_n")
+
+
+def new_users_approx(spark: SparkSession, data_dir: str, bits: int = bloom.DEFAULT_BITS,
+                     hashes: int = bloom.DEFAULT_HASHES) -> DataFrame:
+    """New and returning launches per province, devices remembered in a Bloom filter.
+
+    Days are processed in order.  Within a day the earliest launch of each
+    device is found exactly; it counts as new unless the filter of all earlier
+    days says the device may have been seen (a false positive makes a new
+    device look returning, never the reverse).  The filter has a fixed size,
+    so memory stays bounded however many devices there are.
+    """
+    located = located_launches(spark, data_dir).withColumn("_day", F.floor(F.col("ts_ms") / F.lit(86_400_000)))
+    days = [r["_day"] for r in located.select("_day").distinct().orderBy("_day").collect()]
+    seen = None
+    flagged_parts = []
+    for day in days:
+        todays = located.where(F.col("_day") == day)
+        firsts = todays.groupBy("device_id").agg(F.min(F.struct("ts_ms", "seq", "id")).alias("_f")) \
+            .select(F.col("_f.id").alias("id"), "device_id")
+        if seen is not None:
+            firsts = bloom.might_contain(firsts, "device_id", "id", seen, bits, hashes) \
+                .where(~F.col("maybe_seen")).drop("maybe_seen")
+        flagged_parts.append(stage(spark, firsts.select("id"), "new-devices"))
+        day_filter = bloom.build(todays.select("device_id").distinct(), "device_id", bits, hashes)
+        seen = stage(spark, day_filter if seen is None else bloom.merge(seen, day_filter), "device-filter")
+    new_ids = flagged_parts[0]
+    for part in flagged_parts[1:]:
+        new_ids = new_ids.unionByName(part)
+    flagged = located.join(new_ids.withColumn("is_first_seen", F.lit(1)), "id", "left") \
+        .withColumn("is_first_seen", F.coalesce(F.col("is_first_seen"), F.lit(0)))
+    return us.launches_by_province(flagged)
