@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickflow.operators import area as ar
 from clickflow.operators import audience as au
@@ -28,6 +30,7 @@ from clickflow.plans.gifts import anchor_earnings, anchor_totals
 from clickflow.sinks.keyvalue import TableHash
 from clickflow.sinks.partitioned import read_partitioned, write_partitioned
 from clickflow.streaming import products as sp
+from clickflow.streaming import state_functions
 from clickflow.streaming.facts import FactTable
 from clickflow.streaming.runner import start
 from clickflow.tables import load
@@ -35,6 +38,10 @@ from clickflow.tables import load
 KEY = ["topic", "partition", "seq"]
 AUDIENCE_HASH = "audience-count"
 
+# The per-key state functions run in Python workers; shipping their module by
+# value means executors need nothing but PySpark, pandas and numpy installed.
+cloudpickle.register_pickle_by_value(state_functions)
+
 
 def _p(folder: str, name: str) -> str:
     return os.path.join(folder, name)
@@ -85,21 +92,25 @@ def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 # Live audience ---------------------------------------------------------------
 
 def start_live_audience(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
-    facts = FactTable(spark, _p(folder, "rooms"), KEY)
+    facts = FactTable(spark, _p(folder, "rooms"), KEY, ["date"])
     store = TableHash(spark, _p(folder, "kv"), AUDIENCE_HASH)
+    # Each message once, across batches too: keys live in the state store.
+    events = sel.room_events(decode_all(records)).select(
+        *KEY, "id", "ts_ms", "event_type", "device_id", "os", "province", "channel", "device_type",
+        "properties").dropDuplicates(KEY)
 
     def batch(rows: DataFrame, epoch: int) -> None:
-        events = decode_all(rows)
-        room = au.room_rows(events).dropDuplicates(KEY)
+        rows = rows.persist()
+        room = au.room_rows(rows)
         facts.append(room, epoch)
-        write_partitioned(sel.audience_detail(sel.room_events(events).dropDuplicates(KEY)),
-                          _p(folder, "detail"))
+        write_partitioned(sel.audience_detail(rows), _p(folder, "detail"))
         touched = room.select("anchor_id", "date").distinct()
-        everything = facts.read().join(touched, ["anchor_id", "date"], "left_semi")
+        days = [r["date"] for r in touched.select("date").distinct().collect()]
+        everything = facts.read().where(F.col("date").isin(days)).join(touched, ["anchor_id", "date"], "left_semi")
         store.write(au.snapshot_key_values(au.audience_counters(everything)), epoch)
+        rows.unpersist()
 
-    return [start(records.writeStream.foreachBatch(batch), _p(folder, "checkpoint"),
-                  trigger)]
+    return [start(events.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
 
 
 def read_audience(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +130,9 @@ def start_live_popularity(spark: SparkSession, records: DataFrame, folder: str,
     visits = _p(folder, "visits")
     pair = ["device_id", "anchor_id"]
 
-    def batch(rows: DataFrame, epoch: int) -> None:
-        room = au.room_rows(decode_all(rows)).dropDuplicates(KEY)
+    rooms = au.room_rows(decode_all(records)).dropDuplicates(KEY)
+
+    def batch(room: DataFrame, epoch: int) -> None:
         facts.append(room, epoch)
         touched = room.select(*pair).distinct()
         history = facts.read().join(touched, pair, "left_semi")
@@ -130,7 +142,7 @@ def start_live_popularity(spark: SparkSession, records: DataFrame, folder: str,
         touched.withColumn("batch_id", F.lit(epoch).cast("long")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(_p(folder, "touched"))
 
-    return [start(records.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
+    return [start(rooms.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
 
 
 def read_popularity(spark: SparkSession, folder: str, by: str = "anchor_id") -> DataFrame:
@@ -146,23 +158,36 @@ def start_anchor_gifts(spark: SparkSession, records: DataFrame, folder: str, set
     """``settings["gift_changes"]``: path of the gift change table, re-read every batch."""
     facts = FactTable(spark, _p(folder, "rewards"), KEY)
     catalogue = settings["gift_changes"]
-
-    def batch(rows: DataFrame, epoch: int) -> None:
-        ev = sel.rewards(decode_all(rows))
-        rewards = ev.select(*KEY, "id", "ts_ms", text_property("anchor_id").alias("anchor_id"),
-                            int_property("gift_id").alias("gift_id"))
-        rewards = rewards.where(F.col("anchor_id").isNotNull() & F.col("gift_id").isNotNull()).dropDuplicates(KEY)
-        facts.append(rewards, epoch)
-        # The catalogue is re-read on every batch, keeping all versions.
+    ev = sel.rewards(decode_all(records))
+    rewards = ev.select(*KEY, "id", "ts_ms", text_property("anchor_id").alias("anchor_id"),
+                        int_property("gift_id").alias("gift_id"))
+    rewards = rewards.where(F.col("anchor_id").isNotNull() & F.col("gift_id").isNotNull()).dropDuplicates(KEY)
+
+    def batch(fresh: DataFrame, epoch: int) -> None:
+        fresh = fresh.persist()
+        facts.append(fresh, epoch)
+        # The catalogue is re-read on every batch, keeping all versions.  Totals
+        # are additive: each batch stores its own, and an anchor's running
+        # total is the sum over the batches so far.
         changes = spark.read.parquet(catalogue)
-        touched = rewards.select("anchor_id").distinct()
-        priced = gi.enrich_gifts_as_of(facts.read().join(touched, "anchor_id", "left_semi"),
-                                       gi.gift_validity_ranges(changes))
+        priced = gi.enrich_gifts_as_of(fresh, gi.gift_validity_ranges(changes))
         (anchor_totals(priced).withColumn("batch_id", F.lit(epoch).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(_p(folder, "running")))
+        fresh.unpersist()
 
-    return [start(records.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
+    return [start(rewards.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
+
+
+def read_running_gifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each anchor's running total after every batch that touched it."""
+    from pyspark.sql import Window
+    deltas = spark.read.parquet(_p(folder, "running"))
+    upto = Window.partitionBy("anchor_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return deltas.select("anchor_id", "batch_id",
+                         F.sum("points").over(upto).alias("points"),
+                         F.sum("rewards").over(upto).alias("rewards"),
+                         F.sum("unknown").over(upto).alias("unknown"))
 
 
 def read_anchor_gifts(spark: SparkSession, folder: str, changes: DataFrame) -> DataFrame:
@@ -173,6 +198,9 @@ def read_anchor_gifts(spark: SparkSession, folder: str, changes: DataFrame) -> D
 
 # New users -------------------------------------------------------------------
 
+LAUNCH_COLUMNS = [*KEY, "id", "ts_ms", "device_id", "is_new", "latitude", "longitude", "province", "city", "region"]
+
+
 def start_new_users(spark: SparkSession, records: DataFrame, folder: str, settings: dict, trigger=None):
     """``settings["dimensions"]``: folder holding ``area_dict`` and ``geocoder_responses``."""
     facts = FactTable(spark, _p(folder, "launches"), KEY)
@@ -180,24 +208,22 @@ def start_new_users(spark: SparkSession, records: DataFrame, folder: str, settin
     # The dictionary and geocoder answers are loaded once per run.
     areas = ar.read_area_dictionary(load(spark, dims, "area_dict")).persist()
     answers = ar.with_geocoded_area(load(spark, dims, "geocoder_responses")).persist()
+    launches = us.launch_rows(decode_all(records)).select(*LAUNCH_COLUMNS).dropDuplicates(KEY)
+    flagged = launches.groupBy("device_id").applyInPandasWithState(
+        state_functions.flag_device, state_functions.FLAGGED_SCHEMA, state_functions.SEEN_SCHEMA,
+        "append", GroupStateTimeout.NoTimeout)
 
     def batch(rows: DataFrame, epoch: int) -> None:
-        launches = us.launch_rows(decode_all(rows)).select(
-            *KEY, "id", "ts_ms", "device_id", "is_new", "latitude", "longitude", "province", "city", "region")
-        launches = launches.dropDuplicates(KEY)
-        seen = facts.read(before=epoch)
-        if seen is not None:
-            launches = launches.join(seen.select(*KEY), KEY, "left_anti")
-        located = ar.fill_missing_area(ar.enrich_area_left(launches, areas), answers)
-        flagged = us.flag_first_seen(located)
-        if seen is not None:
-            known = seen.select("device_id").distinct()
-            flagged = flagged.join(known.withColumn("_known", F.lit(True)), "device_id", "left") \
-                .withColumn("is_first_seen", F.when(F.col("_known"), F.lit(0)).otherwise(F.col("is_first_seen"))) \
-                .drop("_known")
-        facts.append(flagged.select(*KEY, "id", "ts_ms", "device_id", "province", "is_first_seen"), epoch)
+        rows = rows.persist()
+        located = ar.fill_missing_area(ar.enrich_area_left(rows, areas), answers)
+        facts.append(located.select(*KEY, "id", "ts_ms", "device_id", "province", "is_first_seen"), epoch)
+        # Rolling counts of this batch, stored per batch.
+        (us.launches_by_province(located).withColumn("batch_id", F.lit(epoch).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(_p(folder, "rolling")))
+        rows.unpersist()
 
-    return [start(records.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
+    return [start(flagged.writeStream.outputMode("append").foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
 
 
 def read_new_users(spark: SparkSession, folder: str) -> DataFrame:
