@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 ``decoded_events.sql`` decodes the message table into an ``events`` view (and
 its area lookups); each ``<job>.sql`` adds the job's own common table
@@ -33,7 +33,7 @@ def available() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(HERE) if f.endswith(".sql") and f != "decoded_events.sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Complete DuckDB query for job ``name`` over the input tables."""
     head = "\n".join(line for line in _read("decoded_events").splitlines() if not line.startswith("--"))
     parts = ["WITH " + head]

@@ -1,5 +1,5 @@
 -- Decoded app events, one row per distinct accepted message (DuckDB dialect).
--- Used as a common table expression by the other reference queries.
+-- Used as a common table expression by the other expected-result queries.
 messages AS (
   SELECT DISTINCT topic, "partition", "offset", append_time, decode(value) AS txt
   FROM app_records

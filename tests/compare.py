@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query over the same tables."""
+"""Comparing a Spark result with a DuckDB query of the expected result over the same tables."""
 
 from __future__ import annotations
 
@@ -63,15 +63,15 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, ignore: tuple[st
     cols = [c for c in actual.columns if c not in ignore]
     problems = []
     if sorted(cols) != sorted(c for c in expected.columns if c not in ignore):
-        return [f"columns differ: spark={list(actual.columns)} reference={list(expected.columns)}"]
+        return [f"columns differ: spark={list(actual.columns)} expected={list(expected.columns)}"]
     a = normalize(actual, cols)
     e = normalize(expected, cols)
     if len(a) != len(e):
-        problems.append(f"row count spark={len(a)} reference={len(e)}")
+        problems.append(f"row count spark={len(a)} expected={len(e)}")
     sa, se = set(a), set(e)
     only_a = [r for r in a if r not in se][:5]
     only_e = [r for r in e if r not in sa][:5]
     if only_a or only_e:
         problems.append(f"only in spark: {only_a}")
-        problems.append(f"only in reference: {only_e}")
+        problems.append(f"only in expected: {only_e}")
     return problems

@@ -1,11 +1,11 @@
-"""Each job with reference SQL returns exactly what the SQL states."""
+"""Each job with expected-result SQL returns exactly what the SQL states."""
 
 import os
 
 import pytest
 
 from clickflow.jobs import JOBS, RUN_DEPENDENT
-from clickflow.plans.sql import available, reference_sql
+from clickflow.plans.sql import available, expected_sql
 from tests.compare import compare, duck_connection
 
 NAMES = [n for n in available() if n in JOBS]
@@ -18,7 +18,7 @@ def dataset(request, data_root):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference(spark, dataset, name):
+def test_matches_expected_sql(spark, dataset, name):
     path, con = dataset
-    problems = compare(JOBS[name](spark, path), con, reference_sql(name), RUN_DEPENDENT.get(name, ()))
+    problems = compare(JOBS[name](spark, path), con, expected_sql(name), RUN_DEPENDENT.get(name, ()))
     assert not problems, "\n".join(problems)

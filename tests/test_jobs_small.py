@@ -129,11 +129,11 @@ def test_visits_do_not_depend_on_bucket_size(spark, data_root):
     import os
 
     from clickflow.plans.inputs import rooms
-    from clickflow.plans.sql import reference_sql
+    from clickflow.plans.sql import expected_sql
     from tests.compare import compare, duck_connection
 
     path = os.path.join(data_root, "sf0.01")
     for bucket_ms in (1, 7_000, 86_400_000 * 30):
         problems = compare(vi.pair_visits(rooms(spark, path), bucket_ms), duck_connection(path),
-                           reference_sql("pair_visits"))
+                           expected_sql("pair_visits"))
         assert not problems, (bucket_ms, problems)
