@@ -126,30 +126,31 @@ def read_audience(spark: SparkSession, folder: str) -> DataFrame:
 # Popularity ------------------------------------------------------------------
 
 def start_live_popularity(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
-    facts = FactTable(spark, _p(folder, "rooms"), KEY)
-    visits = _p(folder, "visits")
-    pair = ["device_id", "anchor_id"]
-
-    rooms = au.room_rows(decode_all(records)).dropDuplicates(KEY)
+    """Popularity from keyed state per (device, anchor).
+
+    Each batch hands a pair's new events to its state function, which keeps
+    the pair's events and the visits that currently score, re-derives the
+    visits in event order (late events included) and emits only changes
+    (+1 when a visit starts scoring, -1 when a late event stops it).  The
+    deltas are appended per batch; points are their sum per anchor.
+    """
+    rooms = au.room_rows(decode_all(records)).select(
+        *KEY, "id", "ts_ms", "device_id", "anchor_id", "is_enter").dropDuplicates(KEY)
+    deltas = rooms.groupBy("device_id", "anchor_id").applyInPandasWithState(
+        state_functions.visit_deltas, state_functions.VISIT_DELTA_SCHEMA, state_functions.PAIR_STATE_SCHEMA,
+        "append", GroupStateTimeout.NoTimeout)
+    store = FactTable(spark, _p(folder, "deltas"), ["device_id", "anchor_id", "enter_id", "delta", "batch_id"])
 
-    def batch(room: DataFrame, epoch: int) -> None:
-        facts.append(room, epoch)
-        touched = room.select(*pair).distinct()
-        history = facts.read().join(touched, pair, "left_semi")
-        (vi.qualify_dwell(vi.pair_visits(history)).withColumn("batch_id", F.lit(epoch).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(visits))
-        touched.withColumn("batch_id", F.lit(epoch).cast("long")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(_p(folder, "touched"))
+    def batch(rows: DataFrame, epoch: int) -> None:
+        store.append(rows, epoch)
 
-    return [start(rooms.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
+    return [start(deltas.writeStream.outputMode("append").foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
 
 
 def read_popularity(spark: SparkSession, folder: str, by: str = "anchor_id") -> DataFrame:
-    pair = ["device_id", "anchor_id"]
-    latest = spark.read.parquet(_p(folder, "touched")).groupBy(*pair).agg(F.max("batch_id").alias("batch_id"))
-    current = spark.read.parquet(_p(folder, "visits")).join(latest, [*pair, "batch_id"], "left_semi")
-    return vi.popularity_points(vi.apply_cooldown(current), by)
+    deltas = spark.read.parquet(_p(folder, "deltas"))
+    per_visit = deltas.groupBy("device_id", "anchor_id", "enter_id").agg(F.sum("delta").alias("score"))
+    return per_visit.where(F.col("score") > 0).groupBy(by).agg(F.count(F.lit(1)).alias("points"))
 
 
 # Gifts -----------------------------------------------------------------------
