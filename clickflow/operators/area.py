@@ -134,3 +134,35 @@ def unmatched_geohash_cells(events: DataFrame, areas: DataFrame) -> DataFrame:
     return missing.groupBy("geohash").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("device_id").alias("devices"),
         F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
+
+
+GEOCODER_RESPONSE_SCHEMA = "latitude double, longitude double, status int, body string"
+
+
+def geocode_points(points: DataFrame, resolver) -> DataFrame:
+    """Ask an outside reverse geocoder about each distinct point, once.
+
+    ``points`` holds distinct (latitude, longitude) rows (see
+    :func:`points_to_geocode`).  ``resolver(lat, lon) -> (status, body)`` is
+    supplied by the caller (an HTTP client with its own timeout); it runs on
+    the executors over Arrow batches of points.  A failing call
+    keeps the point with status 0 and no body, so the event keeps a null
+    area.  The answers have the shape of saved responses and feed
+    :func:`with_geocoded_area`.
+    """
+    import pandas as pd
+
+    def ask(batches):
+        for pdf in batches:
+            statuses, bodies = [], []
+            for lat, lon in zip(pdf["latitude"], pdf["longitude"]):
+                try:
+                    status, body = resolver(float(lat), float(lon))
+                except Exception:
+                    status, body = 0, None
+                statuses.append(int(status))
+                bodies.append(body)
+            yield pd.DataFrame({"latitude": pdf["latitude"], "longitude": pdf["longitude"],
+                                "status": statuses, "body": bodies})
+
+    return points.select("latitude", "longitude").mapInPandas(ask, GEOCODER_RESPONSE_SCHEMA)

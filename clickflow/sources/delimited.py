@@ -16,3 +16,9 @@ def load_delimited(lines: DataFrame, column: str = "line", sep: str = ",") -> Da
     parts = F.split(F.col(column), re.escape(sep), -1)
     rows = lines.where(F.length(F.col(column)) > 0)
     return rows.select(*[F.try_element_at(parts, F.lit(i + 1)).alias(f"c{i + 1}") for i in range(3)])
+
+
+def delimited_stream(spark, path: str, sep: str = ","):
+    """New text files under ``path`` as a stream of three-column rows."""
+    lines = spark.readStream.text(path).withColumnRenamed("value", "line")
+    return load_delimited(lines, "line", sep)
