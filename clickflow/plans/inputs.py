@@ -15,7 +15,7 @@ from clickflow.operators.area import read_area_dictionary, with_geocoded_area
 from clickflow.operators.audience import room_rows
 from clickflow.operators.decode import decode_all, distinct_messages
 from clickflow.operators.products import product_rows
-from clickflow.operators.select import REWARD
+from clickflow.operators.select import REWARD, ROOM_ENTER, ROOM_LEAVE
 from clickflow.operators.users import launch_rows
 from clickflow.session import work_dir
 from clickflow.tables import load, load_spread
@@ -44,12 +44,24 @@ def rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return once(room_rows(decoded(spark, data_dir)))
 
 
-def rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewards naming an anchor and an integer gift, each message once."""
-    ev = decoded(spark, data_dir).where(F.col("event_type") == REWARD).select(
+def reward_rows(events: DataFrame) -> DataFrame:
+    """Rewards naming an anchor and an integer gift (copies not dropped)."""
+    ev = events.where(F.col("event_type") == REWARD).select(
         *KEY, "id", "ts_ms", text_property("anchor_id").alias("anchor_id"),
         int_property("gift_id").alias("gift_id"))
-    return once(ev.where(F.col("anchor_id").isNotNull() & F.col("gift_id").isNotNull()))
+    return ev.where(F.col("anchor_id").isNotNull() & F.col("gift_id").isNotNull())
+
+
+def rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewards naming an anchor and an integer gift, each message once."""
+    return once(reward_rows(decoded(spark, data_dir)))
+
+
+def room_and_reward_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room and reward events, each message once, decoded in one pass and staged."""
+    ev = decoded(spark, data_dir).where(F.col("event_type").isin(ROOM_ENTER, ROOM_LEAVE, REWARD)).select(
+        *KEY, "id", "ts_ms", "event_type", "device_id", "properties")
+    return stage(spark, once(ev), "live-events")
 
 
 def launches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,6 @@ from clickflow.operators import audience as au
 from clickflow.operators import gifts as gi
 from clickflow.operators import select as sel
 from clickflow.operators import users as us
-from clickflow.operators import visits as vi
 from clickflow.functions.properties import int_property, text_property
 from clickflow.operators.decode import decode_all, reject_malformed
 from clickflow.plans.gifts import anchor_earnings, anchor_totals
