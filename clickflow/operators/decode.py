@@ -44,7 +44,7 @@ def _text(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
-def _integer(v: Column, name: str, digits_only_text: bool = True) -> Column:
+def _integer(v: Column, name: str) -> Column:
     field = _field(v, name)
     kind = _kind(field)
     as_text = F.try_variant_get(field, "$", "string")
