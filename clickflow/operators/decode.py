@@ -90,7 +90,8 @@ def parse_messages(records: DataFrame) -> DataFrame:
         .withColumn("reason", reason)
 
 
-def _event_columns(parsed: DataFrame) -> DataFrame:
+def event_columns(parsed: DataFrame) -> DataFrame:
+    """Typed event columns of accepted rows of :func:`parse_messages`."""
     v = F.col("v")
     return parsed.select(
         "id", "topic", "partition", "seq", "append_time", "event_type", "ts_ms",
@@ -111,7 +112,7 @@ def _event_columns(parsed: DataFrame) -> DataFrame:
 def decode_all(records: DataFrame) -> DataFrame:
     """Accepted events, one row per message *read* (copies not yet dropped)."""
     parsed = parse_messages(records)
-    return _event_columns(parsed.where(F.col("reason").isNull()))
+    return event_columns(parsed.where(F.col("reason").isNull()))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

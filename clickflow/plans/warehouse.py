@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +35,19 @@ def load_events(spark: SparkSession, data_dir: str, table: str) -> None:
     Appending is replay-safe because readers collapse ids to the newest
     ``process_time`` (see :func:`read_detail`).
     """
-    rejects = dec.reject_malformed(records(spark, data_dir))
-    rejects.write.mode("append").parquet(os.path.join(table, "rejects"))
-    write_partitioned(_detail_rows(spark, data_dir), os.path.join(table, "detail"))
+    # Parse once for both outputs: the parsed messages are kept (memory, then
+    # executor disk) only while the two writes run.
+    parsed = dec.parse_messages(records(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = dec.distinct_messages(parsed.where(F.col("reason").isNotNull()).select(
+            "id", "topic", "partition", "seq", "append_time", F.col("text").alias("value"), "reason"))
+        rejects.write.mode("append").parquet(os.path.join(table, "rejects"))
+        accepted = dec.event_columns(parsed.where(F.col("reason").isNull()))
+        events = dec.distinct_messages(accepted.select(
+            *KEY, "id", "device_id", "event_type", "is_new", "os", "province", "channel", "device_type", "ts_ms"))
+        write_partitioned(sel.event_detail(events), os.path.join(table, "detail"))
+    finally:
+        parsed.unpersist()
 
 
 def read_detail(spark: SparkSession, table: str) -> DataFrame:
