@@ -98,6 +98,42 @@ RUN_DEPENDENT = {
 }
 
 
+def _audience_outputs(spark: SparkSession, data_dir: str, settings: dict) -> None:
+    """Room detail rows to ``detail`` and key-value pairs to the ``kv`` hash."""
+    from clickflow.operators import audience as au
+    from clickflow.plans.inputs import rooms
+    from clickflow.sinks.keyvalue import TableHash
+    from clickflow.sinks.partitioned import write_partitioned
+
+    if settings.get("detail"):
+        write_partitioned(ingest.audience_detail(spark, data_dir), settings["detail"])
+    if settings.get("kv"):
+        store = TableHash(spark, settings["kv"], settings.get("hash", "audience-count"))
+        store.write(au.snapshot_key_values(au.audience_counters(rooms(spark, data_dir))),
+                    int(settings.get("version", 0)))
+
+
+def _leaderboard_outputs(spark: SparkSession, data_dir: str, settings: dict) -> None:
+    """Leaderboard lists published to a Kafka topic or a topic folder."""
+    from clickflow.sinks.topic import write_kafka, write_topic_files
+
+    messages = products.leaderboard_messages(products.top_product_lists(spark, data_dir))
+    if settings.get("kafka"):
+        write_kafka(messages, settings["kafka"], settings.get("topic", "hot_products"))
+    elif settings.get("topic_path"):
+        write_topic_files(messages, settings["topic_path"])
+
+
+# Side outputs a stand-alone run performs besides storing the job's result.
+SIDE_OUTPUTS = {
+    "live_audience": _audience_outputs,
+    "hot_products": _leaderboard_outputs,
+}
+
+# Jobs that store a table of their own; the settings key ``table`` names it.
+TABLE_JOBS = {"event_warehouse", "merge_detail", "compact_detail_partitions"}
+
+
 def load_settings(path: str) -> dict:
     with open(path, encoding="utf-8") as f:
         return json.load(f)
@@ -107,7 +143,13 @@ def run(settings: dict, spark: SparkSession | None = None) -> DataFrame:
     """Run the batch job named in ``settings`` and store its result."""
     spark = spark or build_session(settings.get("app_name", settings["job"]),
                                    settings.get("master"), settings.get("spark"))
-    result = JOBS[settings["job"]](spark, settings["input"])
+    name = settings["job"]
+    if name in TABLE_JOBS and settings.get("table"):
+        result = JOBS[name](spark, settings["input"], settings["table"])
+    else:
+        result = JOBS[name](spark, settings["input"])
+    if name in SIDE_OUTPUTS:
+        SIDE_OUTPUTS[name](spark, settings["input"], settings)
     if settings.get("output"):
         (result.write.mode(settings.get("mode", "overwrite"))
          .format(settings.get("format", "parquet")).save(settings["output"]))

@@ -37,3 +37,26 @@ def test_geocoder_resolver_runs_once_per_point(spark):
     answers = with_geocoded_area(geocode_points(points, resolver))
     got = {(r["latitude"], r["longitude"]): (r["province"], r["city"]) for r in answers.collect()}
     assert got == {(10.0, 20.0): ("P10", None), (-1.0, 5.0): (None, None)}
+
+
+def test_gift_polls_never_miss_or_repeat(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from clickflow.sources.dimensions import poll_into_log
+    from clickflow.tables import load
+
+    changes = load(spark, os.path.join(data_root, "sf0.01"), "gift_changes")
+    log = os.path.join(tempfile.mkdtemp(prefix="gift-log-", dir="/tmp"), "log")
+    times = sorted({r[0] for r in changes.select("update_time").distinct().collect()})
+    middle = times[len(times) // 2]
+    # The table as seen at an earlier poll, then as it is now; each poll twice.
+    early = changes.where(F.col("update_time") <= F.lit(middle))
+    assert poll_into_log(spark, early, log) > 0
+    poll_into_log(spark, early, log)
+    poll_into_log(spark, changes, log)
+    assert poll_into_log(spark, changes, log) == 0
+    stored = spark.read.parquet(log)
+    assert stored.count() == stored.distinct().count()
+    expected = changes.where((F.col("deleted") == 0) & (F.col("update_time") <= F.lit(middle))).unionByName(
+        changes.where(F.col("update_time") > F.lit(middle))).distinct()
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
