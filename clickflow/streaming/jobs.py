@@ -91,25 +91,79 @@ def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 # Live audience ---------------------------------------------------------------
 
 def start_live_audience(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
-    facts = FactTable(spark, _p(folder, "rooms"), KEY, ["date"])
+    """Room detail and room counters: two queries on one source, each with its checkpoint.
+
+    Detail: room events (each message once) appended by date and hour.
+    Counters: de-duplication state turns each batch into counter deltas per
+    (anchor, day); the batch adds them to the latest
+    counter snapshot of the days it touched and writes a new snapshot under
+    its own batch id (a replayed batch recomputes the same snapshot), then
+    upserts the touched keys into the key-value hash.  Work per batch depends
+    on the batch and on the number of rooms, not on the day's traffic.
+    """
     store = TableHash(spark, _p(folder, "kv"), AUDIENCE_HASH)
-    # Each message once, across batches too: keys live in the state store.
+    snapshots = _p(folder, "counters")
     events = sel.room_events(decode_all(records)).select(
         *KEY, "id", "ts_ms", "event_type", "device_id", "os", "province", "channel", "device_type",
         "properties").dropDuplicates(KEY)
 
-    def batch(rows: DataFrame, epoch: int) -> None:
-        rows = rows.persist()
-        room = au.room_rows(rows)
-        facts.append(room, epoch)
+    def detail_batch(rows: DataFrame, _epoch: int) -> None:
         write_partitioned(sel.audience_detail(rows), _p(folder, "detail"))
-        touched = room.select("anchor_id", "date").distinct()
-        days = [r["date"] for r in touched.select("date").distinct().collect()]
-        everything = facts.read().where(F.col("date").isin(days)).join(touched, ["anchor_id", "date"], "left_semi")
-        store.write(au.snapshot_key_values(au.audience_counters(everything)), epoch)
-        rows.unpersist()
 
-    return [start(events.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
+    # Two de-duplicated branches of the same source in one query: every room
+    # event once (message key), and each viewer's first enter of a room and
+    # day once.  Both keep their keys in the state store (JVM), so a batch
+    # carries exactly the increments of pv/online and of uv.
+    rooms = au.room_rows(decode_all(records)).select(*KEY, "anchor_id", "date", "device_id", "is_enter")
+    messages = rooms.dropDuplicates(KEY).select(
+        "anchor_id", "date", F.when(F.col("is_enter"), 1).otherwise(0).alias("enter"),
+        F.when(F.col("is_enter"), 0).otherwise(1).alias("leave"), F.lit(0).alias("viewer"))
+    viewers = rooms.where(F.col("is_enter")).dropDuplicates(["anchor_id", "date", "device_id"]).select(
+        "anchor_id", "date", F.lit(0).alias("enter"), F.lit(0).alias("leave"), F.lit(1).alias("viewer"))
+    deltas = messages.unionByName(viewers)
+
+    def counter_batch(batch: DataFrame, epoch: int) -> None:
+        change = batch.groupBy("anchor_id", "date").agg(
+            F.sum("viewer").cast("long").alias("d_uv"), F.sum("enter").cast("long").alias("d_pv"),
+            (F.sum("enter") - F.sum("leave")).cast("long").alias("d_online")).persist()
+        days = [r["date"] for r in change.select("date").distinct().collect()]
+        if not days:
+            change.unpersist()
+            return
+        current = _latest_counters(spark, snapshots, days, before=epoch)
+        merged = change.join(current, ["anchor_id", "date"], "full") if current is not None else \
+            change.withColumns({"uv": F.lit(0).cast("long"), "pv": F.lit(0).cast("long"),
+                                "online": F.lit(0).cast("long")})
+        merged = merged.select(
+            "anchor_id", "date",
+            (F.coalesce(F.col("uv"), F.lit(0)) + F.coalesce(F.col("d_uv"), F.lit(0))).alias("uv"),
+            (F.coalesce(F.col("pv"), F.lit(0)) + F.coalesce(F.col("d_pv"), F.lit(0))).alias("pv"),
+            (F.coalesce(F.col("online"), F.lit(0)) + F.coalesce(F.col("d_online"), F.lit(0))).alias("online"),
+            F.col("d_pv").isNotNull().alias("_touched"))
+        (merged.drop("_touched").withColumn("batch_id", F.lit(epoch).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date", "batch_id").parquet(snapshots))
+        written = _latest_counters(spark, snapshots, days, before=epoch + 1)
+        touched = change.select("anchor_id", "date")
+        store.write(au.snapshot_key_values(written.join(touched, ["anchor_id", "date"], "left_semi")), epoch)
+        change.unpersist()
+
+    return [start(events.writeStream.foreachBatch(detail_batch), _p(folder, "checkpoint-detail"), trigger),
+            start(deltas.writeStream.outputMode("append").foreachBatch(counter_batch),
+                  _p(folder, "checkpoint-counters"), trigger)]
+
+
+def _latest_counters(spark: SparkSession, path: str, days: list[str], before: int) -> DataFrame | None:
+    """Each day's newest counter snapshot written by a batch before ``before``."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        snaps = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    snaps = snaps.where(F.col("date").isin(days) & (F.col("batch_id") < before))
+    latest = snaps.groupBy("date").agg(F.max("batch_id").alias("batch_id"))
+    return snaps.join(latest, ["date", "batch_id"], "left_semi").select("anchor_id", "date", "uv", "pv", "online")
 
 
 def read_audience(spark: SparkSession, folder: str) -> DataFrame:
