@@ -67,6 +67,9 @@ def parse_messages(records: DataFrame) -> DataFrame:
     Input columns: topic, partition, offset, append_time, value (binary or text).
     Output adds: id, seq, text, v (variant), event_type, ts_ms, reason.
     """
+    # A JSON object may repeat a key (the last value wins); Spark's parser
+    # refuses such objects unless this is set, so the decoder sets it itself.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("value").cast("string")
     # The parse sits inside a one-element explode (a Generate node).  Filters
     # on decoded fields cannot be pushed below a Generate, so Catalyst does not

@@ -12,7 +12,7 @@ from clickflow.sources.dimensions import read_dimension_changes as poll_changes
 
 HOUR_MS = 3_600_000
 # Poll cursor the registered job uses for its second (incremental) poll.
-DEFAULT_SINCE = "2026-05-10 00:00:00"
+DEFAULT_SINCE = "2026-05-10T00:00:00Z"
 
 
 def current_gifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,20 @@ from clickflow.tables import load
 DRAIN_TIMEOUT_S = 900
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start a query with its checkpoint; ``trigger`` defaults to draining what is there."""
+    """Start a query with its checkpoint; ``trigger`` defaults to draining what is there.
+
+    State goes to RocksDB unless the session chose a provider other than
+    Spark's in-memory default (the provider is fixed when a checkpoint is
+    first used).
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark is not None and "HDFSBackedStateStoreProvider" in (spark.conf.get(key) or ""):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
