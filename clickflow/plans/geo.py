@@ -16,33 +16,40 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_area_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geohash dictionary, the entry with the highest entry number winning per cell."""
     return ar.read_area_dictionary(load(spark, data_dir, "area_dict"))
 
 
 def with_geocoded_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province and city read out of each saved reverse-geocoder response."""
     return geocoded(spark, data_dir)
 
 
 def enrich_area_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events in a listed cell with the dictionary's area; others are dropped."""
     out = ar.enrich_area_inner(_events(spark, data_dir), areas(spark, data_dir))
     return out.select("id", "geohash", "province", "city", "region")
 
 
 def enrich_area_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events; a listed cell sets the area, otherwise the payload's stands."""
     out = ar.enrich_area_left(_events(spark, data_dir), areas(spark, data_dir))
     return out.select("id", "geohash", "matched", "province", "city", "region")
 
 
 def fill_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area after dictionary, payload and saved geocoder answers, with where it came from."""
     left = ar.enrich_area_left(_events(spark, data_dir), areas(spark, data_dir))
     out = ar.fill_missing_area(left, geocoded(spark, data_dir))
     return out.select("id", "province", "city", "region", "source")
 
 
 def points_to_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct points still lacking an area, with how many events and devices wait on each."""
     left = ar.enrich_area_left(_events(spark, data_dir), areas(spark, data_dir))
     return ar.points_to_geocode(left)
 
 
 def unmatched_geohash_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage gaps: cells events touch that the dictionary does not list."""
     return ar.unmatched_geohash_cells(_events(spark, data_dir), areas(spark, data_dir))

@@ -16,24 +16,29 @@ DEFAULT_SINCE = "2026-05-10T00:00:00Z"
 
 
 def current_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current catalogue: each gift's latest version unless it is a soft delete."""
     return gi.current_gifts(gift_changes(spark, data_dir))
 
 
 def gift_validity_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gift versions with the range of event time each one prices."""
     return gi.gift_validity_ranges(gift_changes(spark, data_dir))
 
 
 def enrich_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewards priced with the current catalogue."""
     out = gi.enrich_gifts(rewards(spark, data_dir), gi.current_gifts(gift_changes(spark, data_dir)))
     return out.select("id", "anchor_id", "gift_id", "name", "points")
 
 
 def priced_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewards priced with the gift version valid at their event time."""
     ranges = gi.gift_validity_ranges(gift_changes(spark, data_dir))
     return gi.enrich_gifts_as_of(rewards(spark, data_dir), ranges)
 
 
 def enrich_gifts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewards priced with the gift version valid at their event time (projected)."""
     return priced_rewards(spark, data_dir).select(
         "id", "anchor_id", "gift_id", "ts_ms", "version_time", "name", "points")
 
@@ -83,6 +88,7 @@ def anchor_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_gift_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each anchor's gift total after every reward, in event order."""
     priced = stage(spark, priced_rewards(spark, data_dir), "priced-rewards").withColumn("_p", gi.exact_points())
     counted = running_totals(priced, ["anchor_id"],
                              {"_total": F.col("_p"), "total_rewards": F.lit(1).cast("long")})
@@ -91,6 +97,7 @@ def running_gift_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One incremental poll of the gift table after a fixed cursor."""
     return poll_changes(gift_changes(spark, data_dir), DEFAULT_SINCE)
 
 

@@ -15,11 +15,13 @@ TOP_N = 3
 
 
 def time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product event with every 10-minute window (sliding by 1 minute) holding it."""
     return pr.time_windows(products(spark, data_dir), TEN_MINUTES_MS, ONE_MINUTE_MS) \
         .select("id", "ts_ms", "window_start", "window_end")
 
 
 def product_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product events per sliding window, event type, category and product."""
     return pr.product_window_counts(products(spark, data_dir), TEN_MINUTES_MS, ONE_MINUTE_MS)
 
 
@@ -31,10 +33,12 @@ def hot_products(spark: SparkSession, data_dir: str, size_ms: int = TEN_MINUTES_
 
 
 def hot_products_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard over 10-second tumbling windows."""
     return hot_products(spark, data_dir, TEN_SECONDS_MS, TEN_SECONDS_MS)
 
 
 def top_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's leaders as one ordered list per window, event type and category."""
     return pr.top_product_lists_from_ranks(hot_products(spark, data_dir))
 
 

@@ -23,21 +23,25 @@ def located_launches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's earliest launch flagged 1, its later launches 0."""
     return us.flag_first_seen(stage(spark, launches(spark, data_dir), "launches")).select(
         "id", "device_id", "ts_ms", "is_new", "is_first_seen")
 
 
 def new_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches from new and returning devices per province."""
     return us.launches_by_province(us.flag_first_seen(located_launches(spark, data_dir)))
 
 
 def new_users_dictionary_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and returning launches per province, keeping only launches in listed cells."""
     kept = ar.enrich_area_inner(launches(spark, data_dir), areas(spark, data_dir))
     kept = stage(spark, kept.select(*KEY, "id", "ts_ms", "device_id", "province"), "listed-launches")
     return us.launches_by_province(us.flag_first_seen(kept))
 
 
 def running_launch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The launch count of each province and first-seen group after every launch."""
     flagged = stage(spark, us.flag_first_seen(located_launches(spark, data_dir)), "flagged-launches")
     return us.running_counts(flagged, ["province", "is_first_seen"]).select(
         "id", "province", "is_first_seen", "running_n")

@@ -56,12 +56,14 @@ def read_detail(spark: SparkSession, table: str) -> DataFrame:
 
 
 def event_warehouse(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load every event into a date/hour partitioned table and read it back with replays collapsed."""
     table = table or work_dir(spark, "event-warehouse")
     load_events(spark, data_dir, table)
     return read_detail(spark, table)
 
 
 def write_partitioned_detail(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store event detail by date and hour; report the rows of each stored partition."""
     path = path or work_dir(spark, "event-detail")
     write_partitioned(_detail_rows(spark, data_dir), path)
     stored = read_partitioned(spark, path, sel.DETAIL_SCHEMA)
@@ -69,10 +71,12 @@ def write_partitioned_detail(spark: SparkSession, data_dir: str, path: str | Non
 
 
 def latest_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed detail with replays collapsed: newest version per (date, hour, id)."""
     return wh.latest_detail(load(spark, data_dir, "detail_landed"))
 
 
 def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly warehouse report per event type over the replay-collapsed detail."""
     return wh.hourly_event_counts(wh.latest_detail(load(spark, data_dir, "detail_landed")))
 
 
@@ -97,6 +101,7 @@ def merge_into(spark: SparkSession, table: str, new_rows: DataFrame, staging: st
 
 
 def merge_detail(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert this run's event detail into a copy of the landed table; return the merged table."""
     table = table or work_dir(spark, "detail-merge")
     _landed_copy(spark, data_dir, table)
     merge_into(spark, table, _detail_rows(spark, data_dir), table.rstrip("/") + "-staging")
@@ -121,6 +126,7 @@ def compact(spark: SparkSession, table: str, staging: str) -> DataFrame:
 
 
 def compact_detail_partitions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Compact a copy of the landed table in place; report what each partition lost."""
     table = table or work_dir(spark, "detail-compact")
     _landed_copy(spark, data_dir, table)
     return compact(spark, table, table.rstrip("/") + "-staging")
