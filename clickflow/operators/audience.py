@@ -23,7 +23,7 @@ HOUR_MS = 3_600_000
 def room_rows(events: DataFrame) -> DataFrame:
     """Room enters and leaves that name an anchor and a device, with their day."""
     rows = events.where(F.col("event_type").isin(ROOM_ENTER, ROOM_LEAVE)).select(
-        "topic", "partition", "seq", "id", "ts_ms", "device_id",
+        "topic", "partition", "seq", "id", "ts_ms", "append_time", "device_id",
         text_property("anchor_id").alias("anchor_id"),
         (F.col("event_type") == ROOM_ENTER).alias("is_enter"))
     rows = rows.where(F.col("anchor_id").isNotNull() & F.col("device_id").isNotNull())
