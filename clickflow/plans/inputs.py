@@ -60,7 +60,7 @@ def rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 def room_and_reward_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Room and reward events, each message once, decoded in one pass and staged."""
     ev = decoded(spark, data_dir).where(F.col("event_type").isin(ROOM_ENTER, ROOM_LEAVE, REWARD)).select(
-        *KEY, "id", "ts_ms", "event_type", "device_id", "properties")
+        *KEY, "id", "ts_ms", "append_time", "event_type", "device_id", "properties")
     return stage(spark, once(ev), "live-events")
 
 
