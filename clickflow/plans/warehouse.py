@@ -105,7 +105,9 @@ def merge_detail(spark: SparkSession, data_dir: str, table: str | None = None) -
     table = table or work_dir(spark, "detail-merge")
     _landed_copy(spark, data_dir, table)
     merge_into(spark, table, _detail_rows(spark, data_dir), table.rstrip("/") + "-staging")
-    return read_partitioned(spark, table, sel.DETAIL_SCHEMA).select(*sel.DETAIL_COLUMNS)
+    # Partitions the load did not touch are stored as they were (replays
+    # included); readers see them through the replay-collapsing view.
+    return wh.latest_detail(read_partitioned(spark, table, sel.DETAIL_SCHEMA))
 
 
 def compact(spark: SparkSession, table: str, staging: str) -> DataFrame:
