@@ -97,6 +97,13 @@ RUN_DEPENDENT = {
     "merge_detail": ("process_time",),
 }
 
+# Columns the expected-result SQL does not state: run-dependent ones, and the
+# decoded properties map (checked key by key through with_properties).
+UNSTATED_COLUMNS = {**RUN_DEPENDENT, "decode_events": ("properties",)}
+
+# Jobs whose expected-result SQL returns nested lists.
+NESTED_RESULTS = {"top_product_lists", "write_topic"}
+
 
 def _audience_outputs(spark: SparkSession, data_dir: str, settings: dict) -> None:
     """Room detail rows to ``detail`` and key-value pairs to the ``kv`` hash."""

@@ -22,6 +22,12 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm_value(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return tuple(_norm_value(x) for x in v.asDict().values())
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm_value(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -43,11 +49,14 @@ def _norm_value(v):
     return v
 
 
+def _nested(x) -> bool:
+    return isinstance(x, (list, tuple, dict)) or hasattr(x, "asDict") or type(x).__name__ == "ndarray"
+
+
 def normalize(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = []
     for rec in df[columns].itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(None if (not isinstance(x, (list, dict)) and pd.isna(x)) else x)
-                          for x in rec))
+        rows.append(tuple(_norm_value(x if _nested(x) or not pd.isna(x) else None) for x in rec))
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clickflow.jobs import JOBS, RUN_DEPENDENT
+from clickflow.jobs import JOBS, UNSTATED_COLUMNS
 from clickflow.plans.sql import available, expected_sql
 from tests.compare import compare, duck_connection
 
@@ -20,5 +20,5 @@ def dataset(request, data_root):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_expected_sql(spark, dataset, name):
     path, con = dataset
-    problems = compare(JOBS[name](spark, path), con, expected_sql(name), RUN_DEPENDENT.get(name, ()))
+    problems = compare(JOBS[name](spark, path), con, expected_sql(name), UNSTATED_COLUMNS.get(name, ()))
     assert not problems, "\n".join(problems)
