@@ -45,7 +45,7 @@ def drain(query: StreamingQuery, timeout_s: int = DRAIN_TIMEOUT_S) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def replay_source(spark: SparkSession, data_dir: str, folder: str, batches: int = 8) -> DataFrame:
+def replay_source(spark: SparkSession, data_dir: str, folder: str, batches: int = 5) -> DataFrame:
     """Land the message table in arrival order and open it as a file stream, one file per batch."""
     landing = os.path.join(folder, "landing")
     land_in_arrival_order(load(spark, data_dir, "app_records"), landing, batches)
