@@ -11,3 +11,6 @@ from clickflow.functions.columns import (
 )
 from clickflow.functions.geohash import geohash
 from clickflow.functions.properties import int_property, text_property
+
+__all__ = ["date_hour_columns", "day_of_ms", "epoch_ms", "hour_of_ms", "ms_to_timestamp",
+           "process_time_now", "record_id", "geohash", "int_property", "text_property"]

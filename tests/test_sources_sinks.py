@@ -60,3 +60,16 @@ def test_gift_polls_never_miss_or_repeat(spark, data_root):
     expected = changes.where((F.col("deleted") == 0) & (F.col("update_time") <= F.lit(middle))).unionByName(
         changes.where(F.col("update_time") > F.lit(middle))).distinct()
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_key_value_hash_last_write_wins(spark):
+    from clickflow.sinks.keyvalue import TableHash
+
+    store = TableHash(spark, os.path.join(tempfile.mkdtemp(prefix="kv-", dir="/tmp"), "kv"), "audience-count")
+    first = spark.createDataFrame([("a-20260510", "1,1,1"), ("b-20260510", "2,2,0")], "field string, value string")
+    store.write(first, 1)
+    store.write(first, 1)
+    later = spark.createDataFrame([("a-20260510", "3,4,2")], "field string, value string")
+    store.write(later, 2)
+    got = {r["field"]: r["value"] for r in store.content().collect()}
+    assert got == {"a-20260510": "3,4,2", "b-20260510": "2,2,0"}
