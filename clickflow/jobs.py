@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "anchor_gifts": gifts.anchor_gifts,
     "running_gift_points": gifts.running_gift_points,
     "read_dimension_changes": gifts.read_dimension_changes,
+    "gift_catalogue_changes": gifts.gift_catalogue_changes,
     "time_windows": products.time_windows,
     "product_window_counts": products.product_window_counts,
     "hot_products": products.hot_products,

@@ -83,3 +83,25 @@ def enrich_gifts_as_of(reward_rows: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def exact_points(col: str = "points"):
     return F.coalesce(F.col(col), F.lit(0)).cast(POINTS_DECIMAL)
+
+
+def gift_catalogue_changes(changes: DataFrame) -> DataFrame:
+    """Each gift version next to the one before it, with what changed.
+
+    change: ``first`` (earliest version), ``deleted`` / ``restored`` (soft
+    delete switched on / off), ``repriced`` (points differ), ``renamed`` (name
+    differs), else ``unchanged``; the first that applies.
+    """
+    w = Window.partitionBy("id").orderBy("update_time")
+    prev = gift_versions(changes).select(
+        "id", "update_time", "name", "points", "deleted",
+        F.lag("name").over(w).alias("prev_name"), F.lag("points").over(w).alias("points_before"),
+        F.lag("deleted").over(w).alias("prev_deleted"), F.row_number().over(w).alias("_n"))
+    change = (F.when(F.col("_n") == 1, F.lit("first"))
+              .when((F.col("deleted") == 1) & (F.col("prev_deleted") == 0), F.lit("deleted"))
+              .when((F.col("deleted") == 0) & (F.col("prev_deleted") == 1), F.lit("restored"))
+              .when(~F.col("points").eqNullSafe(F.col("points_before")), F.lit("repriced"))
+              .when(~F.col("name").eqNullSafe(F.col("prev_name")), F.lit("renamed"))
+              .otherwise(F.lit("unchanged")))
+    return prev.select("id", F.col("update_time").alias("changed_at"), change.alias("change"), "name",
+                       "points_before", F.col("points").alias("points_after"), "deleted")

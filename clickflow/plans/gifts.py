@@ -96,6 +96,11 @@ def running_gift_points(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("_total").cast("double").alias("total_points"), "total_rewards")
 
 
+def gift_catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gift version with what changed since the previous one, for catalogue audits."""
+    return gi.gift_catalogue_changes(gift_changes(spark, data_dir))
+
+
 def read_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incremental poll of the gift table after a fixed cursor."""
     return poll_changes(gift_changes(spark, data_dir), DEFAULT_SINCE)
