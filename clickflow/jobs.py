@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
     "merge_detail": warehouse.merge_detail,
     "compact_detail_partitions": warehouse.compact_detail_partitions,
     "daily_room_report": reports.daily_room_report,
+    "hourly_room_report": reports.hourly_room_report,
     "load_delimited": sinks.load_delimited,
     "write_key_value": sinks.write_key_value,
     "write_topic": sinks.write_topic,

@@ -43,9 +43,9 @@ def _roll_up(per_device: DataFrame, keys: list[str]) -> DataFrame:
         (F.sum("enters") - F.sum("leaves")).alias("online"))
 
 
-def audience_counters(rows: DataFrame) -> DataFrame:
-    """uv, pv and online per (anchor_id, date); ``rows`` hold each message once."""
-    keys = ["anchor_id", "date"]
+def audience_counters(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """uv, pv and online per (anchor_id, date), or per ``keys``; ``rows`` hold each message once."""
+    keys = keys or ["anchor_id", "date"]
     return _roll_up(_per_device(rows, keys), keys)
 
 
