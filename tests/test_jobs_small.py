@@ -137,3 +137,18 @@ def test_visits_do_not_depend_on_bucket_size(spark, data_root):
         problems = compare(vi.pair_visits(rooms(spark, path), bucket_ms), duck_connection(path),
                            expected_sql("pair_visits"))
         assert not problems, (bucket_ms, problems)
+
+
+def test_gift_catalogue_changes(spark):
+    def t(s):
+        return dt.datetime.fromtimestamp(s, dt.timezone.utc)
+
+    changes = spark.createDataFrame(
+        [(1, "rose", 1.0, t(0), t(0), 0), (1, "rose", 2.0, t(0), t(10), 0), (1, "rose", 2.0, t(0), t(20), 1),
+         (1, "rose", 2.0, t(0), t(20), 1), (1, "rose", 2.0, t(0), t(30), 0), (1, "Rose", 2.0, t(0), t(40), 0),
+         (1, "Rose", 2.0, t(0), t(50), 0)],
+        "id int, name string, points double, create_time timestamp, update_time timestamp, deleted int")
+    got = [(r["change"], r["points_before"], r["points_after"])
+           for r in gi.gift_catalogue_changes(changes).orderBy("changed_at").collect()]
+    assert got == [("first", None, 1.0), ("repriced", 1.0, 2.0), ("deleted", 2.0, 2.0),
+                   ("restored", 2.0, 2.0), ("renamed", 2.0, 2.0), ("unchanged", 2.0, 2.0)]
