@@ -39,12 +39,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate and output tables of one run.
 
     It lives under the shared folder named by ``spark.checkpoint.dir`` so every
-    executor can reach it.  Only when that setting is absent (a local session)
-    is a private temporary folder created and registered as the checkpoint
-    directory.
+    executor can reach it.  A local session without that setting gets a private
+    temporary folder; on a cluster, where executors could not see it, a missing
+    setting is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="clickflow-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
