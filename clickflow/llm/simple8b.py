@@ -49,7 +49,7 @@ def _word_starts(counts: np.ndarray) -> np.ndarray:
     for jump in reversed(jumps):
         further = jump[starts]
         starts = np.concatenate([starts, further[further < n]])
-    return np.unique(starts)
+    return np.sort(starts)
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
