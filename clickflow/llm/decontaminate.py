@@ -22,9 +22,9 @@ from clickflow.tables import load
 WINDOW_WORDS = 10
 #: Item text that one automaton may hold: it takes about fifty times as much memory in each worker.
 MAX_ITEM_BYTES = 8 << 20
-FINDING = ("n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>")
+FINDING = "doc_id long, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-_automata: dict[int, object] = {}
+_automata: dict[str, object] = {}
 
 
 def item_windows(items: list[tuple[str, str | None]], size: int = WINDOW_WORDS) -> dict[str, list[str]]:
@@ -72,22 +72,24 @@ def find_items(text: bytes, found) -> tuple[int, int, list[str], list[tuple[int,
     return len(words), int(hit.sum()), sorted({i for _, (_, ids) in matches for i in ids}), spans
 
 
-def _finder(windows: Broadcast):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One automaton per Python worker, built on its first task.
-        if windows.value and _automata.get("of") != windows.value["run"]:
-            _automata.update(of=windows.value["run"], found=automaton(windows.value["windows"]))
-        for batch in batches:
-            rows = [find_items(t, _automata["found"]) for t in text_bytes(batch.column("text"))]
-            n_words, n_hit, items, spans = zip(*rows) if rows else ([],) * 4
-            span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-            found = {"n_words": pa.array(n_words, pa.int64()), "n_hit": pa.array(n_hit, pa.int64()),
-                     "items": pa.array(items, pa.list_(pa.string())),
-                     "spans": pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], pa.list_(span))}
-            kept = [n for n in batch.schema.names if n != "text"]
-            yield pa.record_batch([*(batch.column(n) for n in kept), *found.values()], [*kept, *found])
+def _shared_windows(benchmark: DataFrame, size: int) -> Broadcast:
+    """The windows of all items, sent to every executor once."""
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).filter("item_id is not null")
+    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    if total > MAX_ITEM_BYTES:
+        raise ValueError(f"{total} bytes of benchmark text; scan for at most {MAX_ITEM_BYTES} at a time")
+    windows = item_windows([tuple(r) for r in items.collect()], size)
+    run = hashlib.md5(repr(sorted(windows.items())).encode()).hexdigest()
+    return benchmark.sparkSession.sparkContext.broadcast((run, windows))
+
 
-    return find
+def _worker_automaton(windows: Broadcast):
+    """The automaton of this Python worker, built by its first task."""
+    run, patterns = windows.value
+    if run not in _automata:
+        _automata.clear()
+        _automata[run] = automaton(patterns)
+    return _automata[run]
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -97,18 +99,35 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = WIND
     sorted strings) and ``spans`` (hit passages, in characters of the original text) for each row,
     repeated ones included.  A null or empty text has no words; items without words, and null ones,
     match nothing.  Other columns are ignored.  The benchmark must fit one automaton
-    (``MAX_ITEM_BYTES`` of text); a larger one is an error, to be scanned in parts.
+    (``MAX_ITEM_BYTES`` of text); a larger one is an error, to be scanned for in parts.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).filter("item_id is not null")
-    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if total > MAX_ITEM_BYTES:
-        raise ValueError(f"{total} bytes of benchmark text; scan at most {MAX_ITEM_BYTES} at a time")
-    spark = docs.sparkSession
-    windows = item_windows([tuple(r) for r in items.collect()], size)
-    run = hashlib.md5(repr(sorted(windows.items())).encode()).hexdigest()
-    shared = spark.sparkContext.broadcast({"run": run, "windows": windows})
+    shared = _shared_windows(benchmark, size)
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [find_items(t, _worker_automaton(shared)) for t in text_bytes(batch.column("text"))]
+            n_words, n_hit, items, spans = zip(*rows) if rows else ((),) * 4
+            yield pa.record_batch(
+                [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
+                 pa.array(items, pa.list_(pa.string())),
+                 pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], pa.list_(span))],
+                ["doc_id", "n_words", "n_hit", "items", "spans"])
+
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(_finder(shared), "doc_id long, " + FINDING)
+    return rows.mapInArrow(find, FINDING)
+
+
+def drop_contaminated_documents(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` holds no window of a benchmark item."""
+    shared = _shared_windows(benchmark, size)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits = [find_items(t, _worker_automaton(shared))[1] for t in text_bytes(batch.column("text"))]
+            yield batch.filter(pa.array([hit == 0 for hit in hits], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
