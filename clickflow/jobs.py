@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import sys
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,7 +120,7 @@ def _audience_outputs(spark: SparkSession, data_dir: str, settings: dict) -> Non
     if settings.get("kv"):
         store = TableHash(spark, settings["kv"], settings.get("hash", "audience-count"))
         store.write(au.snapshot_key_values(au.audience_counters(rooms(spark, data_dir))),
-                    int(settings.get("version", 0)))
+                    int(settings.get("version", time.time_ns() // 1000)))
 
 
 def _leaderboard_outputs(spark: SparkSession, data_dir: str, settings: dict) -> None:

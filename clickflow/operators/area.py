@@ -1,8 +1,8 @@
 """Area enrichment: geohash cells, the area dictionary and geocoder answers.
 
 Precedence of an event's area: a dictionary hit overwrites province, city and
-region (nulls included); otherwise the payload's own values stand; when the
-payload leaves both province and city null, a saved reverse-geocoder answer
+region (nulls included); otherwise the payload's own values stand; when that
+leaves both province and city null, a saved reverse-geocoder answer
 for exactly that point may fill them (never region).
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.geohash import geohash
-from clickflow.operators.sizing import fits_broadcast, maybe_broadcast, null_safe_key
+from clickflow.operators.sizing import null_safe_key
 
 GEOCODER_COMPONENT = "$.regeocode.addressComponent"
 
@@ -28,28 +28,17 @@ def read_area_dictionary(area_dict: DataFrame) -> DataFrame:
     return latest.select("geohash", "a.province", "a.city", "a.region")
 
 
-def _dictionary_side(areas: DataFrame) -> tuple[DataFrame, bool]:
-    side = areas.select(
-        F.col("geohash").alias("d_geohash"), F.col("province").alias("d_province"),
-        F.col("city").alias("d_city"), F.col("region").alias("d_region"))
-    small = fits_broadcast(side)
-    return (F.broadcast(side) if small else side), small
-
-
 def _join_dictionary(events: DataFrame, areas: DataFrame, how: str) -> DataFrame:
     """Join events to the dictionary on their geohash.
 
-    Broadcast when the dictionary is measured small; otherwise a shuffled join
-    whose null cells are spread over partitions (see ``null_safe_key``).
+    Spark broadcasts the dictionary when its size in bytes allows.  Otherwise the
+    join shuffles, with null cells spread over partitions (see ``null_safe_key``).
     """
-    cells = with_geohash(events)
-    side, small = _dictionary_side(areas)
-    if small:
-        joined = cells.join(side, F.col("geohash") == F.col("d_geohash"), how)
-    else:
-        cells = cells.withColumn("_cell", null_safe_key(F.col("geohash"), F.col("id")))
-        joined = cells.join(side, F.col("_cell") == F.col("d_geohash"), how).drop("_cell")
-    return joined
+    side = areas.select(
+        F.col("geohash").alias("d_geohash"), F.col("province").alias("d_province"),
+        F.col("city").alias("d_city"), F.col("region").alias("d_region"))
+    cells = with_geohash(events).withColumn("_cell", null_safe_key(F.col("geohash"), F.col("id")))
+    return cells.join(side, F.col("_cell") == F.col("d_geohash"), how).drop("_cell")
 
 
 def enrich_area_inner(events: DataFrame, areas: DataFrame) -> DataFrame:
@@ -86,37 +75,35 @@ def with_geocoded_area(responses: DataFrame) -> DataFrame:
                             part("city").alias("city"))
 
 
-def fill_missing_area(enriched: DataFrame, geocoded: DataFrame) -> DataFrame:
-    """Fill province and city from geocoder answers for unlisted cells lacking both.
+def fill_missing_area(enriched: DataFrame, geocoded: DataFrame, listed_cells: bool = True) -> DataFrame:
+    """Fill province and city from geocoder answers for events lacking both.
 
-    ``enriched`` comes from :func:`enrich_area_left`.  The answer table (one row
-    per point) is broadcast when measured small, and the lookup is then one
-    left join whose condition also requires that the row needs it.  A large
-    answer table is joined by a shuffle on the point, with only the rows that
-    need a lookup taking part; the others bypass the join.
+    ``enriched`` comes from :func:`enrich_area_left`.  Events in cells that the dictionary lists
+    without a province and city are looked up too, unless ``listed_cells`` is off.  Events that need
+    no lookup have keys of their own, so they are spread if the join shuffles.
     """
-    needs = (~F.col("matched") & F.col("province").isNull() & F.col("city").isNull()
+    needs = (F.col("province").isNull() & F.col("city").isNull()
              & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    tagged = enriched.withColumn("_needs", needs)
+    if not listed_cells:
+        needs = needs & ~F.col("matched")
+    # Adding zero gives -0.0 and 0.0 one text.
+    point = lambda lat, lon: F.concat_ws(",", F.col(lat) + 0.0, F.col(lon) + 0.0)
+    asked = enriched.withColumn("_needs", needs).withColumn(
+        "_point", null_safe_key(F.when(needs, point("latitude", "longitude")), F.col("id")))
     answers = geocoded.dropDuplicates(["latitude", "longitude"]).select(
-        F.col("latitude").alias("g_lat"), F.col("longitude").alias("g_lon"),
-        F.col("province").alias("g_province"), F.col("city").alias("g_city"))
-    on_point = (F.col("latitude") == F.col("g_lat")) & (F.col("longitude") == F.col("g_lon"))
-    if fits_broadcast(answers):
-        looked_up = tagged.join(F.broadcast(answers), F.col("_needs") & on_point, "left")
-    else:
-        asked = tagged.where(F.col("_needs")).join(answers, on_point, "left")
-        looked_up = asked.unionByName(tagged.where(~F.col("_needs")), allowMissingColumns=True)
+        point("latitude", "longitude").alias("g_point"), F.col("province").alias("g_province"),
+        F.col("city").alias("g_city"))
+    looked_up = asked.join(answers, F.col("_point") == F.col("g_point"), "left")
     found = F.col("g_province").isNotNull() | F.col("g_city").isNotNull()
-    source = (F.when(F.col("matched"), F.lit("dictionary"))
-              .when(F.col("_needs") & found, F.lit("geocoder"))
+    source = (F.when(F.col("_needs") & found, F.lit("geocoder"))
+              .when(F.col("matched"), F.lit("dictionary"))
               .when(~F.col("_needs") & (F.col("province").isNotNull() | F.col("city").isNotNull()),
                     F.lit("payload"))
               .otherwise(F.lit("none")))
     return (looked_up.withColumn("source", source)
             .withColumn("province", F.when(F.col("_needs"), F.col("g_province")).otherwise(F.col("province")))
             .withColumn("city", F.when(F.col("_needs"), F.col("g_city")).otherwise(F.col("city")))
-            .drop("g_lat", "g_lon", "g_province", "g_city", "_needs"))
+            .drop("g_point", "g_province", "g_city", "_needs", "_point"))
 
 
 def points_to_geocode(enriched: DataFrame) -> DataFrame:
@@ -130,7 +117,7 @@ def points_to_geocode(enriched: DataFrame) -> DataFrame:
 def unmatched_geohash_cells(events: DataFrame, areas: DataFrame) -> DataFrame:
     """Cells events touch that the dictionary does not list."""
     cells = with_geohash(events).where(F.col("geohash").isNotNull())
-    missing = cells.join(maybe_broadcast(areas.select("geohash")), "geohash", "left_anti")
+    missing = cells.join(areas.select("geohash"), "geohash", "left_anti")
     return missing.groupBy("geohash").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("device_id").alias("devices"),
         F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))

@@ -2,8 +2,7 @@
 
 The filter is ``bits`` bits with ``hashes`` hash functions (xxhash64 of the
 key with a per-function salt).  It is stored as rows (word, mask): word
-``w`` holds bits ``64w .. 64w+63``.  Its size is fixed by ``bits`` (at most
-``bits / 64`` rows), whatever the number of keys, so it can be broadcast; it
+``w`` holds bits ``64w .. 64w+63``.  It has at most ``bits / 64`` rows and
 answers "maybe seen" with false positives but never a false negative.
 """
 
@@ -12,10 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BITS = 1 << 23   # 8 Mi bits (1 MiB): about 2% false positives at 1 M keys
+LEAST_BITS = 1 << 20
+DEFAULT_BITS = LEAST_BITS
 DEFAULT_HASHES = 5
 
 
+def bits_for(keys: int) -> int:
+    """A power of two with ten bits a key or more: at most 1% false positives with five hashes."""
+    return max(LEAST_BITS, 1 << (10 * keys).bit_length())
+
+
 def _positions(key: Column, bits: int, hashes: int) -> Column:
     return F.array(*[F.pmod(F.xxhash64(key, F.lit(i)), F.lit(bits)) for i in range(hashes)])
 
@@ -43,12 +48,12 @@ def might_contain(rows: DataFrame, key: str, row_id: str, bloom: DataFrame,
                   bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES) -> DataFrame:
     """``rows`` with ``maybe_seen``: true when every hashed bit of the key is set.
 
-    The filter is broadcast (its size is bounded by ``bits``); each row's
-    positions are looked up and counted back per ``row_id``.
+    Each row's positions are looked up by a join, which Spark turns into a broadcast when the
+    filter is small, and counted back per ``row_id``.
     """
     probes = rows.select(row_id, F.posexplode(_positions(F.col(key), bits, hashes)).alias("_i", "_p"))
     probes = probes.select(row_id, F.shiftright("_p", 6).cast("int").alias("word"), _bit("_p").alias("_bit"))
-    hits = probes.join(F.broadcast(bloom), "word", "left").groupBy(row_id).agg(
+    hits = probes.join(bloom, "word", "left").groupBy(row_id).agg(
         F.count_if(F.coalesce(F.col("mask"), F.lit(0)).bitwiseAND(F.col("_bit")) != 0).alias("_hits"))
     return rows.join(hits, row_id, "left").withColumn(
         "maybe_seen", F.coalesce(F.col("_hits"), F.lit(0)) == hashes).drop("_hits")

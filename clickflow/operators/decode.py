@@ -75,11 +75,16 @@ def parse_messages(records: DataFrame) -> DataFrame:
     # on decoded fields cannot be pushed below a Generate, so Catalyst does not
     # copy the parse into each pushed-down predicate: every message is parsed
     # exactly once, however many fields and filters use it.
+    # The parser stops after the first value, so the text is parsed as the first
+    # element of an array that must end after it: text after an object shows.
+    alone = lambda a: ((F.try_variant_get(a, "$[1]", "int") == 0)
+                       & F.try_variant_get(a, "$[2]", "variant").isNull())
+    pair = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
     parsed = records.select(
         record_id("topic", "partition", "offset").alias("id"),
         "topic", "partition", F.col("offset").alias("seq"), "append_time",
         text.alias("text"),
-        F.explode(F.array(F.try_parse_json(text))).alias("v"),
+        F.explode(F.transform(pair, lambda a: F.when(alone(a), F.try_variant_get(a, "$[0]", "variant")))).alias("v"),
     )
     v = F.col("v")
     et_field = _field(v, "eventId")
@@ -93,6 +98,24 @@ def parse_messages(records: DataFrame) -> DataFrame:
         .withColumn("reason", reason)
 
 
+def _properties(v: Column, text: Column) -> Column:
+    """The properties as JSON text; numbers keep the digits they were sent with.
+
+    A parsed number forgets how it was written (``7.0`` becomes ``7``), so those with a point or an
+    exponent are read from the message itself, which few messages need.
+    """
+    parsed = F.try_variant_get(v, "$.properties", "map<string,string>")
+    own = F.regexp_extract(text, r'"properties"\s*:\s*(\{[^{}]*\})', 1)
+    number = r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]'
+
+    def as_sent(key: Column, value: Column) -> Column:
+        pattern = F.concat(F.lit('"\\Q'), key, F.lit("\\E" + number))
+        found = F.call_function("regexp_extract", own, pattern, F.lit(1))
+        return F.when(found != "", found).otherwise(value)
+
+    return F.when(own.rlike(r':\s*-?[0-9]+(\.|[eE])[0-9+-]'), F.transform_values(parsed, as_sent)).otherwise(parsed)
+
+
 def event_columns(parsed: DataFrame) -> DataFrame:
     """Typed event columns of accepted rows of :func:`parse_messages`."""
     v = F.col("v")
@@ -108,7 +131,7 @@ def event_columns(parsed: DataFrame) -> DataFrame:
         _text(v, "province").alias("province"),
         _text(v, "city").alias("city"),
         _text(v, "region").alias("region"),
-        F.try_variant_get(v, "$.properties", "map<string,string>").alias("properties"),
+        _properties(v, F.col("text")).alias("properties"),
     )
 
 

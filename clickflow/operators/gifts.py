@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.columns import epoch_ms
-from clickflow.operators.sizing import maybe_broadcast
 
 # Exact decimal type for summing points, so totals do not depend on the order
 # in which partitions are combined.
@@ -48,31 +46,31 @@ def gift_validity_ranges(changes: DataFrame) -> DataFrame:
 
 
 def enrich_gifts(reward_rows: DataFrame, current: DataFrame) -> DataFrame:
-    """Price rewards with the current catalogue; unknown gifts keep their id as name."""
-    catalogue = maybe_broadcast(current.select(
-        F.col("id").alias("gift_id"), F.col("name").alias("c_name"), F.col("points").alias("c_points")))
+    """Price rewards with the current catalogue; only gifts it does not list get their id as name."""
+    catalogue = current.select(F.col("id").alias("gift_id"), F.col("name").alias("c_name"),
+                               F.col("points").alias("c_points"), F.lit(True).alias("c_listed"))
     joined = reward_rows.join(catalogue, "gift_id", "left")
-    return (joined.withColumn("name", F.coalesce(F.col("c_name"), F.col("gift_id").cast("string")))
-            .withColumn("points", F.col("c_points")).drop("c_name", "c_points"))
+    return (joined.withColumn("name", F.when(F.col("c_listed"), F.col("c_name")).otherwise(F.col("gift_id").cast("string")))
+            .withColumn("points", F.col("c_points")).drop("c_name", "c_points", "c_listed"))
 
 
 def enrich_gifts_as_of(reward_rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """Price each reward with the version valid at its event time.
 
-    An equi-join on gift id with a range condition: the version side is small
-    per gift, so it is broadcast when measured small and otherwise joined by a
-    shuffle on gift id.  Adds version_time, name, points and ``priced``.
+    An equi-join on gift id with a range condition; Spark broadcasts the versions
+    when their size in bytes allows.  Adds version_time, name, points and ``priced``.
     """
+    # The first whole millisecond that is not before a version's exact time.
+    ms = lambda column: F.ceil(F.unix_micros(column) / F.lit(1000).cast("decimal(4,0)")).cast("long")
     versions = ranges.select(
         F.col("id").alias("v_id"), F.col("name").alias("v_name"), F.col("points").alias("v_points"),
         F.col("deleted").alias("v_deleted"), F.col("first").alias("v_first"),
-        epoch_ms("valid_from").alias("v_from"), epoch_ms("valid_to").alias("v_to"),
+        ms("valid_from").alias("v_from"), ms("valid_to").alias("v_to"),
         F.col("valid_from").alias("version_time"))
     ts = F.col("ts_ms")
     in_range = (((ts >= F.col("v_from")) | F.col("v_first"))
                 & (F.col("v_to").isNull() | (ts < F.col("v_to"))))
-    joined = reward_rows.join(maybe_broadcast(versions),
-                              (F.col("gift_id") == F.col("v_id")) & in_range, "left")
+    joined = reward_rows.join(versions, (F.col("gift_id") == F.col("v_id")) & in_range, "left")
     priced = (F.col("v_deleted") == 0) & F.col("v_points").isNotNull()
     return (joined.withColumn("priced", F.coalesce(priced, F.lit(False)))
             .withColumn("name", F.when(F.col("priced"), F.col("v_name"))

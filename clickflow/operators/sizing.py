@@ -1,30 +1,9 @@
-"""Join-side sizing: broadcast a side only when it is measured to be small."""
+"""Keys for joins whose sides may be too large to broadcast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast to every task.
-# Dimension rows here are a few short strings, so this stays well below the
-# broadcast size limit; above it the join shuffles both sides instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most limit+1)."""
-    limit = BROADCAST_ROW_LIMIT if limit is None else limit
-    return df.limit(limit + 1).count() <= limit
-
-
-def maybe_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Hint a broadcast for ``df`` when its row count is within ``limit``.
-
-    Otherwise the frame is returned unchanged and Catalyst picks a shuffled
-    join, with adaptive execution splitting skewed keys.
-    """
-    return F.broadcast(df) if fits_broadcast(df, limit) else df
-
 
 def null_safe_key(key, salt) -> "F.Column":
     """Join key that spreads rows whose key is null.

@@ -1,8 +1,8 @@
 -- Rewards priced with the gift version valid at their event time.
 , versions AS (
   SELECT id AS vid, name AS vname, points AS vpoints, deleted AS vdeleted, update_time AS valid_from,
-         epoch_ms(update_time) AS vfrom,
-         epoch_ms(lead(update_time) OVER (PARTITION BY id ORDER BY update_time)) AS vto,
+         CAST(ceil(epoch_us(update_time) / 1000.0) AS BIGINT) AS vfrom,
+         CAST(ceil(epoch_us(lead(update_time) OVER (PARTITION BY id ORDER BY update_time)) / 1000.0) AS BIGINT) AS vto,
          row_number() OVER (PARTITION BY id ORDER BY update_time) = 1 AS vfirst
   FROM (SELECT DISTINCT ON (id, update_time) * FROM gift_changes ORDER BY id, update_time)
 ),

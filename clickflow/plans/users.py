@@ -17,7 +17,7 @@ def located_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     Staged once, because first-seen flagging reads the launches twice.
     """
     left = ar.enrich_area_left(launches(spark, data_dir), areas(spark, data_dir))
-    located = ar.fill_missing_area(left, geocoded(spark, data_dir)).select(
+    located = ar.fill_missing_area(left, geocoded(spark, data_dir), listed_cells=False).select(
         *KEY, "id", "ts_ms", "device_id", "is_new", "province", "city", "region")
     return stage(spark, located, "located-launches")
 
@@ -47,17 +47,18 @@ def running_launch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "province", "is_first_seen", "running_n")
 
 
-def new_users_approx(spark: SparkSession, data_dir: str, bits: int = bloom.DEFAULT_BITS,
+def new_users_approx(spark: SparkSession, data_dir: str, bits: int | None = None,
                      hashes: int = bloom.DEFAULT_HASHES) -> DataFrame:
     """New and returning launches per province, devices remembered in a Bloom filter.
 
     Days are processed in order.  Within a day the earliest launch of each
     device is found exactly; it counts as new unless the filter of all earlier
     days says the device may have been seen (a false positive makes a new
-    device look returning, never the reverse).  The filter has a fixed size,
-    so memory stays bounded however many devices there are.
+    device look returning, never the reverse).  By default the filter has ten to
+    twenty bits for each device, so its error does not grow with their number.
     """
     located = located_launches(spark, data_dir).withColumn("_day", F.floor(F.col("ts_ms") / F.lit(86_400_000)))
+    bits = bits or bloom.bits_for(located.agg(F.approx_count_distinct("device_id")).first()[0])
     days = [r["_day"] for r in located.select("_day").distinct().orderBy("_day").collect()]
     seen = None
     flagged_parts = []
@@ -71,8 +72,8 @@ def new_users_approx(spark: SparkSession, data_dir: str, bits: int = bloom.DEFAU
         flagged_parts.append(stage(spark, firsts.select("id"), "new-devices"))
         day_filter = bloom.build(todays.select("device_id").distinct(), "device_id", bits, hashes)
         seen = stage(spark, day_filter if seen is None else bloom.merge(seen, day_filter), "device-filter")
-    new_ids = flagged_parts[0]
-    for part in flagged_parts[1:]:
+    new_ids = located.select("id").limit(0)
+    for part in flagged_parts:
         new_ids = new_ids.unionByName(part)
     flagged = located.join(new_ids.withColumn("is_first_seen", F.lit(1)), "id", "left") \
         .withColumn("is_first_seen", F.coalesce(F.col("is_first_seen"), F.lit(0)))

@@ -50,6 +50,11 @@ def load_events(spark: SparkSession, data_dir: str, table: str) -> None:
         parsed.unpersist()
 
 
+def read_rejects(spark: SparkSession, table: str) -> DataFrame:
+    """The quarantined messages, each once however often it was loaded."""
+    return spark.read.parquet(os.path.join(table, "rejects")).dropDuplicates(["id"])
+
+
 def read_detail(spark: SparkSession, table: str) -> DataFrame:
     """The stored detail with replays collapsed."""
     return wh.latest_detail(read_partitioned(spark, os.path.join(table, "detail"), sel.DETAIL_SCHEMA))

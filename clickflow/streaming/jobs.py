@@ -43,11 +43,6 @@ AUDIENCE_HASH = "audience-count"
 cloudpickle.register_pickle_by_value(state_functions)
 
 
-def _horizon(settings: dict | None) -> str | None:
-    """The de-duplication horizon named by the settings (``dedup_horizon``), if any."""
-    return (settings or {}).get("dedup_horizon")
-
-
 def _p(folder: str, name: str) -> str:
     return os.path.join(folder, name)
 
@@ -55,13 +50,13 @@ def _p(folder: str, name: str) -> str:
 # Product leaderboard ---------------------------------------------------------
 
 def start_window_counts(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
-    counts = sp.window_counts_stream(sp.product_stream(records, _horizon(settings)))
+    counts = sp.window_counts_stream(sp.product_stream(records))
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", _p(folder, "counts"))
     return [start(writer, _p(folder, "checkpoint"), trigger)]
 
 
 def start_hot_products(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
-    counts = sp.window_counts_stream(sp.product_stream(records, _horizon(settings)))
+    counts = sp.window_counts_stream(sp.product_stream(records))
     writer = counts.writeStream.outputMode("append").foreachBatch(sp.rank_batch(_p(folder, "leaders")))
     return [start(writer, _p(folder, "checkpoint"), trigger)]
 
@@ -89,6 +84,11 @@ def start_event_warehouse(spark: SparkSession, records: DataFrame, folder: str,
     return [start(records.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
 
 
+def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined messages, each once even when a later batch read it again."""
+    return spark.read.parquet(_p(folder, "rejects")).drop("batch_id").dropDuplicates(["id"])
+
+
 def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     from clickflow.operators.warehouse import latest_detail
     return latest_detail(read_partitioned(spark, _p(folder, "detail"), sel.DETAIL_SCHEMA))
@@ -107,12 +107,11 @@ def start_live_audience(spark: SparkSession, records: DataFrame, folder: str, se
     upserts the touched keys into the key-value hash.  Work per batch depends
     on the batch and on the number of rooms, not on the day's traffic.
     """
-    horizon = _horizon(settings)
     store = TableHash(spark, _p(folder, "kv"), AUDIENCE_HASH)
     snapshots = _p(folder, "counters")
     events = once_per_message(sel.room_events(decode_all(records)).select(
         *KEY, "id", "ts_ms", "event_type", "device_id", "os", "province", "channel", "device_type",
-        "properties", "append_time"), horizon)
+        "properties", "append_time"))
 
     def detail_batch(rows: DataFrame, _epoch: int) -> None:
         write_partitioned(sel.audience_detail(rows), _p(folder, "detail"))
@@ -123,7 +122,7 @@ def start_live_audience(spark: SparkSession, records: DataFrame, folder: str, se
     # carries exactly the increments of pv/online and of uv.
     rooms = au.room_rows(decode_all(records)).select(*KEY, "append_time", "anchor_id", "date", "device_id",
                                                      "is_enter")
-    messages = once_per_message(rooms, horizon).select(
+    messages = once_per_message(rooms).select(
         "anchor_id", "date", F.when(F.col("is_enter"), 1).otherwise(0).alias("enter"),
         F.when(F.col("is_enter"), 0).otherwise(1).alias("leave"), F.lit(0).alias("viewer"))
     viewers = rooms.where(F.col("is_enter")).dropDuplicates(["anchor_id", "date", "device_id"]).select(
@@ -195,10 +194,9 @@ def start_live_popularity(spark: SparkSession, records: DataFrame, folder: str,
     (+1 when a visit starts scoring, -1 when a late event stops it).  The
     deltas are appended per batch; points are their sum per anchor.
     """
-    horizon = _horizon(settings)
     rooms = au.room_rows(decode_all(records)).select(
         *KEY, "append_time", "id", "ts_ms", "device_id", "anchor_id", "is_enter")
-    rooms = once_per_message(rooms, horizon).drop("append_time")
+    rooms = once_per_message(rooms).drop("append_time")
     deltas = rooms.groupBy("device_id", "anchor_id").applyInPandasWithState(
         state_functions.visit_deltas, state_functions.VISIT_DELTA_SCHEMA, state_functions.PAIR_STATE_SCHEMA,
         "append", GroupStateTimeout.NoTimeout)
@@ -220,14 +218,13 @@ def read_popularity(spark: SparkSession, folder: str, by: str = "anchor_id") ->
 
 def start_anchor_gifts(spark: SparkSession, records: DataFrame, folder: str, settings: dict, trigger=None):
     """``settings["gift_changes"]``: path of the gift change table, re-read every batch."""
-    horizon = _horizon(settings)
     facts = FactTable(spark, _p(folder, "rewards"), KEY)
     catalogue = settings["gift_changes"]
     ev = sel.rewards(decode_all(records))
     rewards = ev.select(*KEY, "append_time", "id", "ts_ms", text_property("anchor_id").alias("anchor_id"),
                         int_property("gift_id").alias("gift_id"))
     rewards = rewards.where(F.col("anchor_id").isNotNull() & F.col("gift_id").isNotNull())
-    rewards = once_per_message(rewards, horizon).drop("append_time")
+    rewards = once_per_message(rewards).drop("append_time")
 
     def batch(fresh: DataFrame, epoch: int) -> None:
         fresh = fresh.persist()
@@ -269,21 +266,20 @@ LAUNCH_COLUMNS = [*KEY, "id", "ts_ms", "device_id", "is_new", "latitude", "longi
 
 def start_new_users(spark: SparkSession, records: DataFrame, folder: str, settings: dict, trigger=None):
     """``settings["dimensions"]``: folder holding ``area_dict`` and ``geocoder_responses``."""
-    horizon = _horizon(settings)
     facts = FactTable(spark, _p(folder, "launches"), KEY)
     dims = settings["dimensions"]
     # The dictionary and geocoder answers are loaded once per run.
     areas = ar.read_area_dictionary(load(spark, dims, "area_dict")).persist()
     answers = ar.with_geocoded_area(load(spark, dims, "geocoder_responses")).persist()
     launches = us.launch_rows(decode_all(records)).select(*LAUNCH_COLUMNS, "append_time")
-    launches = once_per_message(launches, horizon).drop("append_time")
+    launches = once_per_message(launches).drop("append_time")
     flagged = launches.groupBy("device_id").applyInPandasWithState(
         state_functions.flag_device, state_functions.FLAGGED_SCHEMA, state_functions.SEEN_SCHEMA,
         "append", GroupStateTimeout.NoTimeout)
 
     def batch(rows: DataFrame, epoch: int) -> None:
         rows = rows.persist()
-        located = ar.fill_missing_area(ar.enrich_area_left(rows, areas), answers)
+        located = ar.fill_missing_area(ar.enrich_area_left(rows, areas), answers, listed_cells=False)
         facts.append(located.select(*KEY, "id", "ts_ms", "device_id", "province", "is_first_seen"), epoch)
         # Rolling counts of this batch, stored per batch.
         (us.launches_by_province(located).withColumn("batch_id", F.lit(epoch).cast("long"))

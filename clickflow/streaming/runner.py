@@ -11,11 +11,6 @@ from clickflow.session import build_session, work_dir
 from clickflow.sources.topics import kafka_stream, land_in_arrival_order, record_file_stream
 from clickflow.tables import load
 
-# Longest wait for a replay to drain; a stream that has not finished by then
-# is stopped and reported.
-DRAIN_TIMEOUT_S = 900
-
-
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -35,9 +30,9 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None
     return writer.start()
 
 
-def drain(query: StreamingQuery, timeout_s: int = DRAIN_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to finish, then make sure it is stopped."""
-    finished = query.awaitTermination(timeout_s)
+def drain(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish; with ``timeout_s``, stop it after that long."""
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() or True
     if not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
@@ -46,10 +41,11 @@ def drain(query: StreamingQuery, timeout_s: int = DRAIN_TIMEOUT_S) -> None:
 
 
 def replay_source(spark: SparkSession, data_dir: str, folder: str, batches: int = 5) -> DataFrame:
-    """Land the message table in arrival order and open it as a file stream, one file per batch."""
+    """Land the message table in arrival order and open it as a file stream, one set of files per batch."""
     landing = os.path.join(folder, "landing")
-    land_in_arrival_order(load(spark, data_dir, "app_records"), landing, batches)
-    return record_file_stream(spark, landing, max_files_per_trigger=1)
+    files = spark.sparkContext.defaultParallelism
+    land_in_arrival_order(load(spark, data_dir, "app_records"), landing, batches, files)
+    return record_file_stream(spark, landing, max_files_per_trigger=files)
 
 
 def message_stream(spark: SparkSession, settings: dict) -> DataFrame:
