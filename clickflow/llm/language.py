@@ -147,7 +147,7 @@ def weigh_evidence(rows: DataFrame, keys: list[str], languages: tuple[str, ...]
     # A text's own share is taken out of its host's counts.
     others = F.zip_with("n", "share", lambda n, s: n - s)
     by_host = F.transform(F.coalesce(prior(others, F.col("above")), vector(overall)), lambda p: F.log(p))
-    by_tag = F.coalesce(F.element_at(F.array(*map(vector, tag_logs)), F.col("tag") + 1), vector([0.0] * size))
+    by_tag = F.element_at(F.array(*map(vector, [*tag_logs, [0.0] * size])), F.coalesce("tag", F.lit(size)) + 1)
     logs = plus(plus(F.col("logs"), by_tag), plus(by_host, F.coalesce("by_suffix", vector([0.0] * size))))
     names = F.array(*map(F.lit, [*languages, UNKNOWN]))
     best = lambda values: F.element_at(names, F.array_position(values, F.array_max(values)).cast("int"))

@@ -87,11 +87,12 @@ def fit(of: Features, labels: np.ndarray, rounds: int = 12, batch: int = 32, rat
     """Fit by adaptive gradient steps on the logistic loss, in a fixed random order."""
     random = np.random.default_rng(7)
     size = (1 << WORD_BITS) + len(STATISTICS) * BINS
-    model = FactorisationMachine(0.0, np.zeros(size), random.normal(0, 0.05, (size, FACTORS)))
+    start = random.normal(0, 0.05, (size, FACTORS)) if len(labels) else np.zeros((size, FACTORS))
+    model = FactorisationMachine(0.0, np.zeros(size), start)
     past_weights, past_factors = np.full(size, 1e-2), np.full((size, FACTORS), 1e-2)
-    for _ in range(rounds if len(labels) else 0):
+    for _ in range(rounds):
         order = random.permutation(len(labels))
-        for rows in np.split(order, range(batch, len(order), batch)):
+        for rows in np.split(order, range(batch, len(order), batch)) if len(order) else ():
             counts = np.diff(of.bounds)[rows]
             doc = np.repeat(np.arange(len(rows)), counts)
             words = np.concatenate([of.words[of.bounds[r]:of.bounds[r + 1]] for r in rows])
@@ -146,8 +147,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
              .mapInArrow(_extract, "words array<int>, form array<int>, quality int").toArrow())
     n = found.num_rows
     words = found.column("words").combine_chunks()
-    of = Features(words.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())]).astype(np.int64),
-                  found.column("form").combine_chunks().flatten().to_numpy().astype(np.int64).reshape(n, -1))
+    bounds = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())]).astype(np.int64)
+    of = Features(words.flatten().to_numpy().astype(np.int64), bounds,
+                  found.column("form").combine_chunks().flatten().to_numpy().astype(np.int64).reshape(n, len(STATISTICS)))
     return fit(of, found.column("quality").to_numpy().astype(float))
 
 
