@@ -31,18 +31,21 @@ def passage_hash(passage: Column) -> Column:
 def _reply_levels(links: DataFrame) -> DataFrame:
     """``message_id``, ``root`` and ``level`` (links up to the root) from ``message_id`` and ``parent``.
 
-    Each round doubles the distance that a message looks up.
+    Each round doubles the distance that a message looks up.  Messages that have met their root are
+    settled and take no further part but as an answer to others.
     """
-    ups = stored(links.select("message_id", F.coalesce("parent", "message_id").alias("root"),
-                              F.col("parent").isNotNull().cast("long").alias("level")), "reply-levels")
+    settled = links.filter("parent is null").select("message_id", F.col("message_id").alias("root"), F.lit(0).cast("long").alias("level"))
+    looking = links.filter("parent is not null").select("message_id", F.col("parent").alias("root"), F.lit(1).cast("long").alias("level"))
     while True:
-        above = ups.select(F.col("message_id").alias("above"), F.col("root").alias("top"), F.col("level").alias("more"))
-        further = stored(ups.join(above, ups.root == above.above)
-                         .select("message_id", F.col("top").alias("root"), (F.col("level") + F.col("more")).alias("level"), "more"),
+        above = settled.withColumn("done", F.lit(True)).union(looking.withColumn("done", F.lit(False)))
+        above = above.select(F.col("message_id").alias("above"), F.col("root").alias("top"), F.col("level").alias("more"), "done")
+        further = stored(looking.join(above, looking.root == above.above)
+                         .select("message_id", F.col("top").alias("root"), (F.col("level") + F.col("more")).alias("level"), "done"),
                          "reply-levels")
-        ups = further.drop("more")
-        if further.filter("more > 0").isEmpty():
-            return ups
+        settled = settled.union(further.filter("done").drop("done"))
+        looking = further.filter("not done").drop("done")
+        if looking.isEmpty():
+            return settled
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
