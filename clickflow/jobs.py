@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.plans import audience, geo, gifts, ingest, products, reports, sinks, users, visits, warehouse
+from clickflow.plans import audience, geo, gifts, ingest, journeys, products, reports, sinks, users, visits, warehouse
 from clickflow.session import build_session
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -84,6 +84,12 @@ JOBS: dict[str, Job] = {
     "write_partitioned_detail": warehouse.write_partitioned_detail,
     "merge_detail": warehouse.merge_detail,
     "compact_detail_partitions": warehouse.compact_detail_partitions,
+    "launch_funnel": journeys.launch_funnel,
+    "launch_retention": journeys.launch_retention,
+    "next_products": journeys.next_products,
+    "peak_viewers": journeys.peak_viewers,
+    "room_products": journeys.room_products,
+    "top_supporters": gifts.top_supporters,
     "daily_room_report": reports.daily_room_report,
     "hourly_room_report": reports.hourly_room_report,
     "load_delimited": sinks.load_delimited,

@@ -83,6 +83,15 @@ def exact_points(col: str = "points"):
     return F.coalesce(F.col(col), F.lit(0)).cast(POINTS_DECIMAL)
 
 
+def top_supporters(priced: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` devices whose gifts earned each anchor the most points; ties go to the smaller id."""
+    totals = priced.where("device_id is not null").groupBy("anchor_id", "device_id").agg(
+        F.sum(exact_points()).alias("_points"), F.count(F.lit(1)).alias("rewards"))
+    best = Window.partitionBy("anchor_id").orderBy(F.col("_points").desc(), "device_id")
+    return totals.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "anchor_id", "rank", "device_id", F.col("_points").cast("double").alias("points"), "rewards")
+
+
 def gift_catalogue_changes(changes: DataFrame) -> DataFrame:
     """Each gift version next to the one before it, with what changed.
 

@@ -87,6 +87,11 @@ def anchor_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
         "anchor_id", "trail", "points", "rewards", "unknown")
 
 
+def top_supporters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three devices whose gifts earned each anchor the most points."""
+    return gi.top_supporters(priced_rewards(spark, data_dir))
+
+
 def running_gift_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anchor's gift total after every reward, in event order."""
     priced = stage(spark, priced_rewards(spark, data_dir), "priced-rewards").withColumn("_p", gi.exact_points())

@@ -47,7 +47,7 @@ def rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 def reward_rows(events: DataFrame) -> DataFrame:
     """Rewards naming an anchor and an integer gift (copies not dropped)."""
     ev = events.where(F.col("event_type") == REWARD).select(
-        *KEY, "id", "ts_ms", text_property("anchor_id").alias("anchor_id"),
+        *KEY, "id", "ts_ms", "device_id", text_property("anchor_id").alias("anchor_id"),
         int_property("gift_id").alias("gift_id"))
     return ev.where(F.col("anchor_id").isNotNull() & F.col("gift_id").isNotNull())
 
