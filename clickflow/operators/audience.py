@@ -99,36 +99,37 @@ def snapshot_key_values(counters: DataFrame, keep: list[str] | None = None) -> D
                     F.col("online").cast("string")).alias("value"))
 
 
-def expire_idle_rooms(rows: DataFrame, idle_ms: int = IDLE_MS, bucket_ms: int = HOUR_MS) -> DataFrame:
-    """All-time counters per anchor that restart after ``idle_ms`` without events.
+def room_parts(rows: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Enters, leaves, first and last time per anchor, time bucket and device."""
+    return rows.groupBy("anchor_id", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("bucket"), "device_id").agg(
+        F.count_if(F.col("is_enter")).alias("enters"), F.count_if(~F.col("is_enter")).alias("leaves"),
+        F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
+
+
+def idle_spells(parts: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Counters per anchor and spell from ``room_parts``, of which a device may have several in a bucket.
 
     Gaps of ``idle_ms`` or more can only open between time buckets shorter than
     ``idle_ms``, so spells are found on per-(anchor, bucket) summaries: their
     count per anchor is bounded by the time span, not by the room's traffic.
-    Events then take their bucket's spell and are counted per spell, in the
-    same two levels as the daily counters.
     """
-    if bucket_ms >= idle_ms:
-        raise ValueError("bucket_ms must be shorter than idle_ms")
-    bucketed = rows.withColumn("_bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms)))
-    buckets = bucketed.groupBy("anchor_id", "_bucket").agg(
-        F.min("ts_ms").alias("_first"), F.max("ts_ms").alias("_last"))
-    order = Window.partitionBy("anchor_id").orderBy("_bucket")
+    buckets = parts.groupBy("anchor_id", "bucket").agg(F.min("first_ms").alias("_first"), F.max("last_ms").alias("_last"))
+    order = Window.partitionBy("anchor_id").orderBy("bucket")
     gap = F.col("_first") - F.lag("_last").over(order)
     starts = buckets.withColumn("_starts", F.when(gap.isNull() | (gap >= idle_ms), 1).otherwise(0))
-    spells = starts.withColumn(
-        "spell", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
-    ).select("anchor_id", "_bucket", "spell")
-    per_device = bucketed.groupBy("anchor_id", "_bucket", "device_id").agg(
-        F.count_if(F.col("is_enter")).alias("enters"),
-        F.count_if(~F.col("is_enter")).alias("leaves"),
-        F.min("ts_ms").alias("_first"), F.max("ts_ms").alias("_last"))
-    with_spell = per_device.join(spells, ["anchor_id", "_bucket"])
-    per_spell_device = with_spell.groupBy("anchor_id", "spell", "device_id").agg(
+    spells = starts.select("anchor_id", "bucket", F.sum("_starts").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int").alias("spell"))
+    per_device = parts.join(spells, ["anchor_id", "bucket"]).groupBy("anchor_id", "spell", "device_id").agg(
         F.sum("enters").alias("enters"), F.sum("leaves").alias("leaves"),
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-    return per_spell_device.groupBy("anchor_id", "spell").agg(
-        F.min("_first").alias("start_ms"), F.max("_last").alias("end_ms"),
-        F.count_if(F.col("enters") > 0).alias("uv"),
-        F.sum("enters").alias("pv"),
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+    return per_device.groupBy("anchor_id", "spell").agg(
+        F.min("first_ms").alias("start_ms"), F.max("last_ms").alias("end_ms"),
+        F.count_if(F.col("enters") > 0).alias("uv"), F.sum("enters").alias("pv"),
         (F.sum("enters") - F.sum("leaves")).alias("online"))
+
+
+def expire_idle_rooms(rows: DataFrame, idle_ms: int = IDLE_MS, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """All-time counters per anchor that restart after ``idle_ms`` without events."""
+    if bucket_ms >= idle_ms:
+        raise ValueError("bucket_ms must be shorter than idle_ms")
+    return idle_spells(room_parts(rows, bucket_ms), idle_ms)

@@ -56,7 +56,7 @@ def gift_trails(priced: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
 def anchor_totals(priced: DataFrame) -> DataFrame:
     """Exact points, reward count and unknown rewards per anchor."""
     return priced.groupBy("anchor_id").agg(
-        F.sum(gi.exact_points()).cast("double").alias("points"),
+        F.sum(gi.exact_points()).alias("points"),
         F.count(F.lit(1)).alias("rewards"),
         F.count_if(~F.col("priced")).alias("unknown"))
 

@@ -52,3 +52,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
     return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been stored under ``path``, in any store that Spark reaches."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/[!_.]*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0

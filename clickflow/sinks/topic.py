@@ -21,8 +21,3 @@ def write_topic_files(messages: DataFrame, path: str) -> None:
 
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path)
-
-
-def console_stream(results: DataFrame, mode: str = "update", truncate: bool = False):
-    """Print a streaming result's updates (a debugging sink)."""
-    return results.writeStream.outputMode(mode).format("console").option("truncate", str(truncate).lower())

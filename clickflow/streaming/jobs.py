@@ -12,6 +12,7 @@ checkpoint holds the source positions, the fact tables hold the state.
 from __future__ import annotations
 
 import os
+from pydoc import locate
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,11 @@ from clickflow.operators import users as us
 from clickflow.functions.properties import int_property, text_property
 from clickflow.operators.decode import decode_all, reject_malformed
 from clickflow.plans.gifts import anchor_earnings, anchor_totals
+from clickflow.session import has_files
+from clickflow.sinks.console import print_rows
 from clickflow.sinks.keyvalue import TableHash
 from clickflow.sinks.partitioned import read_partitioned, write_partitioned
+from clickflow.sources.dimensions import GIFT_COLUMNS, poll_into_log
 from clickflow.streaming import products as sp
 from clickflow.streaming import state_functions
 from clickflow.streaming.dedup import once_per_message
@@ -37,6 +41,7 @@ from clickflow.tables import load
 
 KEY = ["topic", "partition", "seq"]
 AUDIENCE_HASH = "audience-count"
+TOTALS = {"points": gi.POINTS_DECIMAL, "rewards": "long", "unknown": "long"}
 
 # The per-key state functions run in Python workers; shipping their module by
 # value means executors need nothing but PySpark, pandas and numpy installed.
@@ -162,12 +167,9 @@ def start_live_audience(spark: SparkSession, records: DataFrame, folder: str, se
 
 def _latest_counters(spark: SparkSession, path: str, days: list[str], before: int) -> DataFrame | None:
     """Each day's newest counter snapshot written by a batch before ``before``."""
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        snaps = spark.read.parquet(path)
-    except AnalysisException:
+    if not has_files(spark, path):
         return None
+    snaps = spark.read.parquet(path)
     snaps = snaps.where(F.col("date").isin(days) & (F.col("batch_id") < before))
     latest = snaps.groupBy("date").agg(F.max("batch_id").alias("batch_id"))
     return snaps.join(latest, ["date", "batch_id"], "left_semi").select("anchor_id", "date", "uv", "pv", "online")
@@ -183,6 +185,27 @@ def read_audience(spark: SparkSession, folder: str) -> DataFrame:
         parts[2].cast("long").alias("online"))
 
 
+# Idle rooms ------------------------------------------------------------------
+
+def start_idle_rooms(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
+    """All-time room counters that restart after a day without events.
+
+    Each batch stores what it adds per anchor, hour and device, so its work does not grow with the
+    history.  Spells follow from these sums, however late an event extends or joins them.
+    """
+    rooms = au.room_rows(decode_all(records)).select(*KEY, "ts_ms", "device_id", "anchor_id", "is_enter")
+    parts = FactTable(spark, _p(folder, "parts"), ["anchor_id", "bucket", "device_id", "batch_id"])
+
+    def batch(rows: DataFrame, epoch: int) -> None:
+        parts.append(au.room_parts(rows), epoch)
+
+    return [start(once_per_message(rooms).writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
+
+
+def read_idle_rooms(spark: SparkSession, folder: str) -> DataFrame:
+    return au.idle_spells(spark.read.parquet(_p(folder, "parts")))
+
+
 # Popularity ------------------------------------------------------------------
 
 def start_live_popularity(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
@@ -217,40 +240,73 @@ def read_popularity(spark: SparkSession, folder: str, by: str = "anchor_id") ->
 # Gifts -----------------------------------------------------------------------
 
 def start_anchor_gifts(spark: SparkSession, records: DataFrame, folder: str, settings: dict, trigger=None):
-    """``settings["gift_changes"]``: path of the gift change table, re-read every batch."""
+    """Gift earnings by anchor, corrected when the catalogue gets a version for earlier rewards.
+
+    The catalogue is read on every batch: ``settings["gift_changes"]`` is a table of all its versions;
+    ``settings["gift_table"]`` instead is one that holds each gift's present row, and is polled into a
+    log of versions.  With ``settings["console"]`` the totals that a batch changes are printed.
+    """
     facts = FactTable(spark, _p(folder, "rewards"), KEY)
-    catalogue = settings["gift_changes"]
+    versions = FactTable(spark, _p(folder, "gift-versions"), ["id", "update_time"])
+    catalogue = settings.get("gift_changes") or _p(folder, "gift-log")
     ev = sel.rewards(decode_all(records))
     rewards = ev.select(*KEY, "append_time", "id", "ts_ms", text_property("anchor_id").alias("anchor_id"),
                         int_property("gift_id").alias("gift_id"))
     rewards = rewards.where(F.col("anchor_id").isNotNull() & F.col("gift_id").isNotNull())
     rewards = once_per_message(rewards).drop("append_time")
 
+    def totals(rows: DataFrame, catalogue_rows: DataFrame, sign: int = 1) -> DataFrame:
+        priced = anchor_totals(gi.enrich_gifts_as_of(rows, gi.gift_validity_ranges(catalogue_rows)))
+        return priced if sign > 0 else priced.select("anchor_id", *[(-F.col(c)).alias(c) for c in TOTALS])
+
     def batch(fresh: DataFrame, epoch: int) -> None:
         fresh = fresh.persist()
         facts.append(fresh, epoch)
-        # The catalogue is re-read on every batch, keeping all versions.  Totals
-        # are additive: each batch stores its own, and an anchor's running
-        # total is the sum over the batches so far.
-        changes = spark.read.parquet(catalogue)
-        priced = gi.enrich_gifts_as_of(fresh, gi.gift_validity_ranges(changes))
-        (anchor_totals(priced).withColumn("batch_id", F.lit(epoch).cast("long"))
+        if settings.get("gift_table"):
+            poll_into_log(spark, spark.read.parquet(settings["gift_table"]), catalogue)
+        known, earlier = versions.read(before=epoch), facts.read(before=epoch)
+        changes = gi.gift_versions(spark.read.parquet(catalogue).select(*GIFT_COLUMNS))
+        new = (changes if known is None else changes.join(known, ["id", "update_time"], "left_anti")).persist()
+        if not new.isEmpty():
+            versions.append(new, epoch)
+        every = new if known is None else known.select(*GIFT_COLUMNS).union(new.select(*GIFT_COLUMNS))
+        change = totals(fresh, every)
+        if known is not None and earlier is not None and not new.isEmpty():
+            # Earlier rewards of these gifts: add them at their new price, take them out at the old one.
+            touched = earlier.join(new.select(F.col("id").alias("gift_id")).distinct(), "gift_id", "left_semi")
+            change = change.union(totals(touched, every)).union(totals(touched, known, -1))
+        # Totals are additive: each batch stores its own, and a running total is their sum.
+        (change.groupBy("anchor_id").agg(*[F.sum(c).cast(TOTALS[c]).alias(c) for c in TOTALS])
+         .where("points != 0 or rewards != 0 or unknown != 0").withColumn("batch_id", F.lit(epoch).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(_p(folder, "running")))
+        if settings.get("console") and has_files(spark, _p(folder, "running")):
+            now = read_running_gifts(spark, folder).where((F.col("batch_id") == epoch) & F.col("changed"))
+            print_rows(now.select("anchor_id", "points", "rewards"), _p(folder, f"console/batch_id={epoch}"))
+        new.unpersist()
         fresh.unpersist()
 
     return [start(rewards.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
 
 
 def read_running_gifts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each anchor's running total after every batch that touched it."""
+    """Each anchor's running total after every batch that touched it, and whether it ``changed`` points or rewards."""
     from pyspark.sql import Window
     deltas = spark.read.parquet(_p(folder, "running"))
     upto = Window.partitionBy("anchor_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return deltas.select("anchor_id", "batch_id",
-                         F.sum("points").over(upto).alias("points"),
+                         F.sum("points").over(upto).cast("double").alias("points"),
                          F.sum("rewards").over(upto).alias("rewards"),
-                         F.sum("unknown").over(upto).alias("unknown"))
+                         F.sum("unknown").over(upto).alias("unknown"),
+                         F.expr("points != 0 or rewards != 0").alias("changed"))
+
+
+def read_printed_gifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The last line printed for each anchor."""
+    lines = spark.read.schema("value string, batch_id long").text(_p(folder, "console"))
+    rows = lines.select("batch_id", F.from_json("value", "anchor_id string, points double, rewards long").alias("r"))
+    last = rows.groupBy("r.anchor_id").agg(F.max_by("r", "batch_id").alias("r"))
+    return last.select("anchor_id", "r.points", "r.rewards")
 
 
 def read_anchor_gifts(spark: SparkSession, folder: str, changes: DataFrame) -> DataFrame:
@@ -265,12 +321,20 @@ LAUNCH_COLUMNS = [*KEY, "id", "ts_ms", "device_id", "is_new", "latitude", "longi
 
 
 def start_new_users(spark: SparkSession, records: DataFrame, folder: str, settings: dict, trigger=None):
-    """``settings["dimensions"]``: folder holding ``area_dict`` and ``geocoder_responses``."""
+    """Launches of new and returning devices by province.
+
+    ``settings["dimensions"]`` is a folder with ``area_dict`` and ``geocoder_responses``.  With
+    ``settings["resolver"]``, a function (latitude, longitude) -> (status, body) or its dotted name, each
+    batch asks once for every point that nothing covers, and its answers serve later batches.
+    """
     facts = FactTable(spark, _p(folder, "launches"), KEY)
     dims = settings["dimensions"]
     # The dictionary and geocoder answers are loaded once per run.
     areas = ar.read_area_dictionary(load(spark, dims, "area_dict")).persist()
     answers = ar.with_geocoded_area(load(spark, dims, "geocoder_responses")).persist()
+    resolver = settings.get("resolver")
+    resolver = locate(resolver) if isinstance(resolver, str) else resolver
+    asked = FactTable(spark, _p(folder, "geocoder-answers"), ["latitude", "longitude"])
     launches = us.launch_rows(decode_all(records)).select(*LAUNCH_COLUMNS, "append_time")
     launches = once_per_message(launches).drop("append_time")
     flagged = launches.groupBy("device_id").applyInPandasWithState(
@@ -279,7 +343,16 @@ def start_new_users(spark: SparkSession, records: DataFrame, folder: str, settin
 
     def batch(rows: DataFrame, epoch: int) -> None:
         rows = rows.persist()
-        located = ar.fill_missing_area(ar.enrich_area_left(rows, areas), answers, listed_cells=False)
+        located, known = ar.enrich_area_left(rows, areas), answers
+        if resolver:
+            earlier = asked.read(before=epoch)
+            if earlier is not None:
+                known = known.union(ar.with_geocoded_area(earlier))
+            points = ar.points_to_geocode(located.where("not matched")).join(known, ["latitude", "longitude"], "left_anti")
+            asked.append(ar.geocode_points(points, resolver), epoch)
+            if (every := asked.read()) is not None:
+                known = answers.union(ar.with_geocoded_area(every))
+        located = ar.fill_missing_area(located, known, listed_cells=False)
         facts.append(located.select(*KEY, "id", "ts_ms", "device_id", "province", "is_first_seen"), epoch)
         # Rolling counts of this batch, stored per batch.
         (us.launches_by_province(located).withColumn("batch_id", F.lit(epoch).cast("long"))
@@ -299,9 +372,10 @@ STREAMS = {
     "hot_products_stream": start_hot_products,
     "event_warehouse_stream": start_event_warehouse,
     "live_audience_stream": start_live_audience,
+    "idle_room_stream": start_idle_rooms,
     "live_popularity_stream": start_live_popularity,
     "anchor_gifts_stream": start_anchor_gifts,
+    "write_console": lambda spark, records, folder, settings, trigger=None: start_anchor_gifts(
+        spark, records, folder, {**settings, "console": True}, trigger),
     "new_users_stream": start_new_users,
 }
-
-
