@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickflow.operators import decode as dec
 from clickflow.operators import select as sel
 from clickflow.operators import warehouse as wh
-from clickflow.plans.inputs import KEY, decoded, once, records
+from clickflow.plans.inputs import KEY, decoded, once, records, stage
 from clickflow.session import work_dir
 from clickflow.sinks.partitioned import overwrite_partitions, read_partitioned, write_partitioned
 from clickflow.tables import load
@@ -90,6 +90,13 @@ def _landed_copy(spark: SparkSession, data_dir: str, path: str) -> None:
     write_partitioned(landed, path, mode="overwrite")
 
 
+def in_partitions_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored detail in the hours that ``rows`` have; the scan skips all other partitions."""
+    partition = F.concat_ws("-", "date", "hour")
+    hours = [r[0] for r in rows.select(partition).distinct().collect()]  # one per hour of the load
+    return stored.where(partition.isin(hours))
+
+
 def merge_into(spark: SparkSession, table: str, new_rows: DataFrame, staging: str) -> None:
     """Upsert ``new_rows`` into the partitioned ``table``.
 
@@ -97,9 +104,8 @@ def merge_into(spark: SparkSession, table: str, new_rows: DataFrame, staging: st
     merged partitions are staged first, because a table cannot be overwritten
     while the same job reads it.
     """
-    existing = read_partitioned(spark, table, sel.DETAIL_SCHEMA)
-    touched = new_rows.select("date", "hour").distinct()
-    affected = existing.join(touched, ["date", "hour"], "left_semi")
+    new_rows = stage(spark, new_rows, "new-detail")
+    affected = in_partitions_of(read_partitioned(spark, table, sel.DETAIL_SCHEMA), new_rows)
     merged = wh.merge_detail(affected, new_rows)
     write_partitioned(merged, staging, mode="overwrite")
     overwrite_partitions(read_partitioned(spark, staging, sel.DETAIL_SCHEMA), table)

@@ -66,3 +66,23 @@ def test_merge_keeps_untouched_keys_and_takes_new_values(spark, data_root):
                  if (r["date"], r["hour"], r["id"]) not in new_keys}
     assert new <= merged_values
     assert untouched <= merged
+
+
+def test_merge_reads_only_partitions_that_receive_rows(spark):
+    # Made-up detail: the hour "01" gets a new version, a row without a day joins the one stored before.
+    table = work_dir(spark, "merge-pruning")
+
+    def detail(*rows):
+        return spark.createDataFrame(rows, "id string, event_ms long, date string, hour string").select(
+            *[F.col(c) if c in ("id", "event_ms", "date", "hour") else F.lit(None).cast(sel.DETAIL_SCHEMA[c].dataType).alias(c)
+              for c in sel.DETAIL_COLUMNS])
+
+    detail(("a", 1, "20260510", "01"), ("b", 1, "20260510", "02"), ("c", 1, None, None)).write.partitionBy("date", "hour").parquet(table)
+    new = detail(("a", 2, "20260510", "01"), ("d", 1, None, None))
+    touched = wp.in_partitions_of(read_partitioned(spark, table, sel.DETAIL_SCHEMA), new)
+    assert {r.id for r in touched.collect()} == {"a", "c"}
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [concat_ws(" in plan
+    wp.merge_into(spark, table, new, table + "-staging")
+    merged = read_partitioned(spark, table, sel.DETAIL_SCHEMA)
+    assert sorted((r.id, r.event_ms) for r in merged.collect()) == [("a", 2), ("b", 1), ("c", 1), ("d", 1)]
