@@ -116,8 +116,8 @@ def _properties(v: Column, text: Column) -> Column:
     return F.when(own.rlike(r':\s*-?[0-9]+(\.|[eE])[0-9+-]'), F.transform_values(parsed, as_sent)).otherwise(parsed)
 
 
-def event_columns(parsed: DataFrame) -> DataFrame:
-    """Typed event columns of accepted rows of :func:`parse_messages`."""
+def event_columns(parsed: DataFrame, *more: Column) -> DataFrame:
+    """Typed event columns of accepted rows of :func:`parse_messages`, and ``more`` of its columns."""
     v = F.col("v")
     return parsed.select(
         "id", "topic", "partition", "seq", "append_time", "event_type", "ts_ms",
@@ -132,6 +132,7 @@ def event_columns(parsed: DataFrame) -> DataFrame:
         _text(v, "city").alias("city"),
         _text(v, "region").alias("region"),
         _properties(v, F.col("text")).alias("properties"),
+        *more,
     )
 
 

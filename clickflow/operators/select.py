@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,13 +71,13 @@ def with_process_time(df: DataFrame) -> DataFrame:
     return df.withColumn("process_time", process_time_now())
 
 
-def event_detail(events: DataFrame) -> DataFrame:
-    """The twelve-column warehouse row of each event (province as sent)."""
+def event_detail(events: DataFrame, *more: Column | str) -> DataFrame:
+    """The twelve-column warehouse row of each event (province as sent), and ``more`` columns."""
     return events.select(
         "id", "device_id", "event_type", "is_new", "os", "province", "channel", "device_type",
         F.col("ts_ms").alias("event_ms"),
         day_of_ms("ts_ms").alias("date"), hour_of_ms("ts_ms").alias("hour"),
-        process_time_now().alias("process_time"),
+        process_time_now().alias("process_time"), *more,
     )
 
 

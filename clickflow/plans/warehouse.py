@@ -7,20 +7,27 @@ from storage, so what it returns is what a later reader sees.
 
 from __future__ import annotations
 
-import os
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickflow.operators import decode as dec
 from clickflow.operators import select as sel
 from clickflow.operators import warehouse as wh
 from clickflow.plans.inputs import KEY, decoded, once, records, stage
 from clickflow.session import work_dir
-from clickflow.sinks.partitioned import overwrite_partitions, read_partitioned, write_partitioned
+from clickflow.sinks.partitioned import PARTITION_KEYS, overwrite_partitions, read_partitioned, write_partitioned
 from clickflow.tables import load
 
+REJECT_COLUMNS = ["id", "topic", "partition", "seq", "append_time", "value", "reason"]
+WAREHOUSE_SCHEMA = T.StructType([
+    *sel.DETAIL_SCHEMA,
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("seq", T.LongType()), T.StructField("append_time", T.TimestampType()),
+    T.StructField("value", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+])
+
 
 def _detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = once(decoded(spark, data_dir).select(
@@ -29,41 +36,38 @@ def _detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sel.event_detail(ev)
 
 
-def load_events(spark: SparkSession, data_dir: str, table: str) -> None:
-    """One warehouse load: quarantine rejects, append detail by date and hour.
+def load_messages(messages: DataFrame, table: str) -> None:
+    """Append messages to the warehouse in one pass: event detail, and rejects with their reason.
 
-    Appending is replay-safe because readers collapse ids to the newest
-    ``process_time`` (see :func:`read_detail`).
+    Rows are stored by outcome, date and hour.  Appending is replay-safe because both
+    readers count a message once (see :func:`read_detail` and :func:`read_rejects`).
     """
-    # Parse once for both outputs: the parsed messages are kept (memory, then
-    # executor disk) only while the two writes run.
-    parsed = dec.parse_messages(records(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejects = dec.distinct_messages(parsed.where(F.col("reason").isNotNull()).select(
-            "id", "topic", "partition", "seq", "append_time", F.col("text").alias("value"), "reason"))
-        rejects.write.mode("append").parquet(os.path.join(table, "rejects"))
-        accepted = dec.event_columns(parsed.where(F.col("reason").isNull()))
-        events = dec.distinct_messages(accepted.select(
-            *KEY, "id", "device_id", "event_type", "is_new", "os", "province", "channel", "device_type", "ts_ms"))
-        write_partitioned(sel.event_detail(events), os.path.join(table, "detail"))
-    finally:
-        parsed.unpersist()
+    rejected = F.col("reason").isNotNull()
+    parsed = dec.event_columns(dec.parse_messages(messages), "reason", F.when(rejected, F.col("text")).alias("value"))
+    rows = dec.distinct_messages(parsed.drop("latitude", "longitude", "city", "region", "properties"))
+    stored = sel.event_detail(rows, *REJECT_COLUMNS[1:], F.when(rejected, "rejected").otherwise("accepted").alias("outcome"))
+    write_partitioned(stored, table, keys=["outcome", *PARTITION_KEYS])
+
+
+def _outcome(spark: SparkSession, table: str, outcome: str) -> DataFrame:
+    """The stored rows of one outcome; the scan skips the folders of the other."""
+    return read_partitioned(spark, table, WAREHOUSE_SCHEMA).where(F.col("outcome") == outcome)
 
 
 def read_rejects(spark: SparkSession, table: str) -> DataFrame:
     """The quarantined messages, each once however often it was loaded."""
-    return spark.read.parquet(os.path.join(table, "rejects")).dropDuplicates(["id"])
+    return _outcome(spark, table, "rejected").select(*REJECT_COLUMNS).dropDuplicates(["id"])
 
 
 def read_detail(spark: SparkSession, table: str) -> DataFrame:
     """The stored detail with replays collapsed."""
-    return wh.latest_detail(read_partitioned(spark, os.path.join(table, "detail"), sel.DETAIL_SCHEMA))
+    return wh.latest_detail(_outcome(spark, table, "accepted").select(*sel.DETAIL_COLUMNS))
 
 
 def event_warehouse(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load every event into a date/hour partitioned table and read it back with replays collapsed."""
     table = table or work_dir(spark, "event-warehouse")
-    load_events(spark, data_dir, table)
+    load_messages(records(spark, data_dir), table)
     return read_detail(spark, table)
 
 

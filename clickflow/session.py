@@ -54,8 +54,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been stored under ``path``, in any store that Spark reaches."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/[!_.]*")
+def folders_with(spark: SparkSession, folders: str, file: str) -> set[str]:
+    """The folders matching a pattern that hold a file matching another, in any store that Spark reaches."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folders.rstrip('/')}/{file}")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return found is not None and len(found) > 0
+    return {status.getPath().getParent().toString() for status in found or ()}
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been stored under ``path``."""
+    return bool(folders_with(spark, path, "[!_.]*"))

@@ -24,13 +24,15 @@ from clickflow.operators import audience as au
 from clickflow.operators import gifts as gi
 from clickflow.operators import select as sel
 from clickflow.operators import users as us
+from clickflow.operators.visits import MIN_STAY_MS
 from clickflow.functions.properties import int_property, text_property
-from clickflow.operators.decode import decode_all, reject_malformed
+from clickflow.operators.decode import decode_all
 from clickflow.plans.gifts import anchor_earnings, anchor_totals
+from clickflow.plans.warehouse import load_messages
 from clickflow.session import has_files
 from clickflow.sinks.console import print_rows
 from clickflow.sinks.keyvalue import TableHash
-from clickflow.sinks.partitioned import read_partitioned, write_partitioned
+from clickflow.sinks.partitioned import write_partitioned
 from clickflow.sources.dimensions import GIFT_COLUMNS, poll_into_log
 from clickflow.streaming import products as sp
 from clickflow.streaming import state_functions
@@ -77,26 +79,9 @@ def read_leaders(spark: SparkSession, folder: str) -> DataFrame:
 # Event warehouse -------------------------------------------------------------
 
 def start_event_warehouse(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
-    rejects = FactTable(spark, _p(folder, "rejects"), ["id"])
-
-    def batch(rows: DataFrame, epoch: int) -> None:
-        rows = rows.persist()
-        rejects.append(reject_malformed(rows), epoch)
-        events = decode_all(rows).dropDuplicates(KEY)
-        write_partitioned(sel.event_detail(events), _p(folder, "detail"))
-        rows.unpersist()
-
-    return [start(records.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
-
-
-def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined messages, each once even when a later batch read it again."""
-    return spark.read.parquet(_p(folder, "rejects")).drop("batch_id").dropDuplicates(["id"])
-
-
-def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    from clickflow.operators.warehouse import latest_detail
-    return latest_detail(read_partitioned(spark, _p(folder, "detail"), sel.DETAIL_SCHEMA))
+    """Each batch is one load of the warehouse under ``folder``/events, read as any other."""
+    loads = records.writeStream.foreachBatch(lambda rows, _epoch: load_messages(rows, _p(folder, "events")))
+    return [start(loads, _p(folder, "checkpoint"), trigger)]
 
 
 # Live audience ---------------------------------------------------------------
@@ -203,7 +188,7 @@ def start_idle_rooms(spark: SparkSession, records: DataFrame, folder: str, setti
 
 
 def read_idle_rooms(spark: SparkSession, folder: str) -> DataFrame:
-    return au.idle_spells(spark.read.parquet(_p(folder, "parts")))
+    return au.idle_spells(FactTable(spark, _p(folder, "parts"), []).rows())
 
 
 # Popularity ------------------------------------------------------------------
@@ -215,26 +200,33 @@ def start_live_popularity(spark: SparkSession, records: DataFrame, folder: str,
     the pair's events and the visits that currently score, re-derives the
     visits in event order (late events included) and emits only changes
     (+1 when a visit starts scoring, -1 when a late event stops it).  The
-    deltas are appended per batch; points are their sum per anchor.
+    deltas are appended per batch, with the event time reached; points are
+    their sum per anchor, each from 60 s after its enter on.
     """
     rooms = au.room_rows(decode_all(records)).select(
         *KEY, "append_time", "id", "ts_ms", "device_id", "anchor_id", "is_enter")
-    rooms = once_per_message(rooms).drop("append_time")
+    # No event is newer than its arrival, so a device whose clock is ahead does not move event time.
+    rooms = once_per_message(rooms.withColumn("clock_ms", F.least("ts_ms", F.unix_millis("append_time")))).drop("append_time")
     deltas = rooms.groupBy("device_id", "anchor_id").applyInPandasWithState(
         state_functions.visit_deltas, state_functions.VISIT_DELTA_SCHEMA, state_functions.PAIR_STATE_SCHEMA,
         "append", GroupStateTimeout.NoTimeout)
     store = FactTable(spark, _p(folder, "deltas"), ["device_id", "anchor_id", "enter_id", "delta", "batch_id"])
 
     def batch(rows: DataFrame, epoch: int) -> None:
-        store.append(rows, epoch)
+        store.append(rows.groupBy("device_id", "anchor_id", "enter_id", "delta").agg(F.max("enter_ms").alias("enter_ms")), epoch)
 
     return [start(deltas.writeStream.outputMode("append").foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
 
 
-def read_popularity(spark: SparkSession, folder: str, by: str = "anchor_id") -> DataFrame:
-    deltas = spark.read.parquet(_p(folder, "deltas"))
-    per_visit = deltas.groupBy("device_id", "anchor_id", "enter_id").agg(F.sum("delta").alias("score"))
-    return per_visit.where(F.col("score") > 0).groupBy(by).agg(F.count(F.lit(1)).alias("points"))
+def read_popularity(spark: SparkSession, folder: str, by: str = "anchor_id", finished: bool = False) -> DataFrame:
+    """Points so far: of visits whose enter is 60 s old in event time, or of all once the input has ``finished``."""
+    deltas = FactTable(spark, _p(folder, "deltas"), []).rows()
+    visits = deltas.where("delta != 0").groupBy("device_id", "anchor_id", "enter_id").agg(
+        F.sum("delta").alias("score"), F.max("enter_ms").alias("enter_ms")).where("score > 0")
+    if not finished:
+        reached = deltas.where("delta = 0").agg(F.max("enter_ms")).first()[0]
+        visits = visits.where(F.col("enter_ms") + MIN_STAY_MS <= F.lit(reached))
+    return visits.groupBy(by).agg(F.count(F.lit(1)).alias("points"))
 
 
 # Gifts -----------------------------------------------------------------------
@@ -248,6 +240,7 @@ def start_anchor_gifts(spark: SparkSession, records: DataFrame, folder: str, set
     """
     facts = FactTable(spark, _p(folder, "rewards"), KEY)
     versions = FactTable(spark, _p(folder, "gift-versions"), ["id", "update_time"])
+    running = FactTable(spark, _p(folder, "running"), ["anchor_id", "batch_id"])
     catalogue = settings.get("gift_changes") or _p(folder, "gift-log")
     ev = sel.rewards(decode_all(records))
     rewards = ev.select(*KEY, "append_time", "id", "ts_ms", text_property("anchor_id").alias("anchor_id"),
@@ -276,11 +269,9 @@ def start_anchor_gifts(spark: SparkSession, records: DataFrame, folder: str, set
             touched = earlier.join(new.select(F.col("id").alias("gift_id")).distinct(), "gift_id", "left_semi")
             change = change.union(totals(touched, every)).union(totals(touched, known, -1))
         # Totals are additive: each batch stores its own, and a running total is their sum.
-        (change.groupBy("anchor_id").agg(*[F.sum(c).cast(TOTALS[c]).alias(c) for c in TOTALS])
-         .where("points != 0 or rewards != 0 or unknown != 0").withColumn("batch_id", F.lit(epoch).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(_p(folder, "running")))
-        if settings.get("console") and has_files(spark, _p(folder, "running")):
+        running.append(change.groupBy("anchor_id").agg(*[F.sum(c).cast(TOTALS[c]).alias(c) for c in TOTALS])
+                       .where("points != 0 or rewards != 0 or unknown != 0"), epoch)
+        if settings.get("console") and running.rows() is not None:
             now = read_running_gifts(spark, folder).where((F.col("batch_id") == epoch) & F.col("changed"))
             print_rows(now.select("anchor_id", "points", "rewards"), _p(folder, f"console/batch_id={epoch}"))
         new.unpersist()
@@ -292,7 +283,7 @@ def start_anchor_gifts(spark: SparkSession, records: DataFrame, folder: str, set
 def read_running_gifts(spark: SparkSession, folder: str) -> DataFrame:
     """Each anchor's running total after every batch that touched it, and whether it ``changed`` points or rewards."""
     from pyspark.sql import Window
-    deltas = spark.read.parquet(_p(folder, "running"))
+    deltas = FactTable(spark, _p(folder, "running"), []).rows()
     upto = Window.partitionBy("anchor_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return deltas.select("anchor_id", "batch_id",
                          F.sum("points").over(upto).cast("double").alias("points"),
@@ -335,6 +326,7 @@ def start_new_users(spark: SparkSession, records: DataFrame, folder: str, settin
     resolver = settings.get("resolver")
     resolver = locate(resolver) if isinstance(resolver, str) else resolver
     asked = FactTable(spark, _p(folder, "geocoder-answers"), ["latitude", "longitude"])
+    rolling = FactTable(spark, _p(folder, "rolling"), ["province", "is_first_seen", "batch_id"])
     launches = us.launch_rows(decode_all(records)).select(*LAUNCH_COLUMNS, "append_time")
     launches = once_per_message(launches).drop("append_time")
     flagged = launches.groupBy("device_id").applyInPandasWithState(
@@ -355,9 +347,7 @@ def start_new_users(spark: SparkSession, records: DataFrame, folder: str, settin
         located = ar.fill_missing_area(located, known, listed_cells=False)
         facts.append(located.select(*KEY, "id", "ts_ms", "device_id", "province", "is_first_seen"), epoch)
         # Rolling counts of this batch, stored per batch.
-        (us.launches_by_province(located).withColumn("batch_id", F.lit(epoch).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(_p(folder, "rolling")))
+        rolling.append(us.launches_by_province(located), epoch)
         rows.unpersist()
 
     return [start(flagged.writeStream.outputMode("append").foreachBatch(batch), _p(folder, "checkpoint"), trigger)]

@@ -66,6 +66,6 @@ def test_a_second_load_quarantines_nothing_twice(spark, tmp_path):
     records(spark, [EVENT % 7, "no json", json.dumps({})]).write.parquet(str(tmp_path / "in/app_records.parquet"))
     table = str(tmp_path / "table")
     for _ in range(2):
-        warehouse.load_events(spark, str(tmp_path / "in"), table)
+        warehouse.event_warehouse(spark, str(tmp_path / "in"), table)
     assert warehouse.read_rejects(spark, table).count() == 2
     assert warehouse.read_detail(spark, table).count() == 1
