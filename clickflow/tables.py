@@ -6,8 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("app_records", "gift_changes", "area_dict", "geocoder_responses",
-          "detail_landed", "socket_lines")
+SPREAD = "spark.clickflow.spreadSmallScans"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,10 +25,11 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     When the scan yields fewer partitions than the cluster has cores, rows are
     dealt round-robin over ``defaultParallelism`` partitions before decoding;
     with many files or row groups (the normal case at scale) the scan is used
-    as it is and no extra exchange is added.
+    as it is and no extra exchange is added.  The session setting ``SPREAD``
+    turns this off where moving the messages costs more than it saves.
     """
     df = load(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if spark.conf.get(SPREAD, "true") == "true" and df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df

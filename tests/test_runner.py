@@ -2,6 +2,7 @@ import os
 import tempfile
 
 from clickflow.jobs import run
+from clickflow.plans.warehouse import read_rejects
 
 
 def test_stand_alone_audience_run_writes_its_outputs(spark, data_root):
@@ -21,4 +22,4 @@ def test_stand_alone_warehouse_uses_its_table(spark, data_root):
                 "table": os.path.join(out, "warehouse")}
     first = run(settings, spark).count()
     again = run(settings, spark).count()
-    assert first == again and os.path.isdir(os.path.join(out, "warehouse", "rejects"))
+    assert first == again and read_rejects(spark, os.path.join(out, "warehouse")).count() > 0
