@@ -1,4 +1,4 @@
-"""Near-duplicate documents by Order MinHash, verified by alignment.
+"""Near-duplicate documents by Order MinHash, verified by shared runs and alignment.
 
 A sketch of a text holds its few smallest five-word runs under a hash, in text order, so texts share
 sketches when they have the same passages in the same order.  Runs that occur more than once are
@@ -29,19 +29,38 @@ RUNS_IN_SKETCH = 3
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))
 
 
-def order_minhash(words: np.ndarray) -> np.ndarray:
-    """Sketches of a text from the hashes of its words; a text without words has none."""
+def numbered_runs(words: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of a text in order, those that occur again told apart by their number."""
     runs = shingles(words, RUN_WORDS)
-    if not len(runs):
-        return runs
     order = np.argsort(runs, kind="stable")
     ranked = runs[order]
-    begins = np.append(True, ranked[1:] != ranked[:-1])
+    begins = np.append(True, ranked[1:] != ranked[:-1])[:len(runs)]
     if not begins.all():
         at = np.arange(len(runs))
         number = at - np.maximum.accumulate(np.where(begins, at, 0))
         runs = runs.copy()
         runs[order] = mix(ranked + number.astype(np.uint64))
+    return runs
+
+
+def stored_runs(words: bytes) -> np.ndarray:
+    """Sorted runs of a text from the short hashes of its words that are stored."""
+    return np.sort(numbered_runs(mix(np.frombuffer(words, dtype="<u2").astype(np.uint64))))
+
+
+def share_runs(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    """Whether ``least`` of the runs that either text has are in both."""
+    if min(len(a), len(b)) < least * max(len(a), len(b)) - 1e-9:
+        return False
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common >= least * (len(a) + len(b) - common) - 1e-9
+
+
+def order_minhash(words: np.ndarray) -> np.ndarray:
+    """Sketches of a text from the hashes of its words; a text without words has none."""
+    runs = numbered_runs(words)
+    if not len(runs):
+        return runs
     values = (runs ^ _SEEDS[:, None]) * np.uint64(0x9E3779B97F4A7C15)
     each, chosen = np.arange(SKETCHES), []
     for _ in range(min(RUNS_IN_SKETCH, len(runs))):
@@ -79,8 +98,10 @@ def _digest(words: np.ndarray, text: bytes) -> bytes:
 def _compare(least: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [[np.frombuffer(w, dtype="<u2") for w in batch.column(c).to_pylist()] for c in ("words_a", "words_b")]
-            near = are_similar(list(zip(*sides)), least)
+            pairs = list(zip(batch.column("words_a").to_pylist(), batch.column("words_b").to_pylist()))
+            near = np.array([share_runs(stored_runs(a), stored_runs(b), least) for a, b in pairs], dtype=bool)
+            alike = [tuple(np.frombuffer(w, dtype="<u2") for w in pairs[p]) for p in np.flatnonzero(near)]
+            near[near] = are_similar(alike, least)
             yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(near)], ["a", "b", "near"])
 
     return compare
@@ -129,8 +150,9 @@ def _grouped(docs: DataFrame, least: float) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Class of every document: ``doc_id``, ``class_id`` (the smallest ``doc_id`` of its class).
 
-    Texts are in one class when a chain of texts links them in which each differs from the next by at
-    most ``1 - least`` of the longer one's words.  There is a row for each row of ``docs``; rows with
+    Texts are in one class when a chain of texts links them in which each shares with the next ``least``
+    of the five-word runs that either has, and differs from it by at most ``1 - least`` of the longer
+    one's words.  There is a row for each row of ``docs``; rows with
     equal words are copies, and so are equal texts without words, null and empty ones included.  A
     missing ``doc_id`` sorts first and gives a null class id.  Other columns are ignored.
     """

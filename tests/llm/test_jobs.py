@@ -109,6 +109,13 @@ def test_copies_with_edits_share_a_class_and_quoting_texts_do_not(spark):
     assert got == {i: i if i >= 1000 else i // 10 * 10 for i, _ in rows}
 
 
+def test_texts_that_share_one_long_block_are_not_near(spark):
+    block = prose(240, 900)
+    rows = [(i, block + " " + prose(60, 901 + i)) for i in range(4)]
+    got = dict(near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {i: i for i in range(4)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
