@@ -3,8 +3,9 @@
 A sketch of a text holds its few smallest five-word runs under a hash, in text order, so texts share
 sketches when they have the same passages in the same order.  Runs that occur more than once are
 told apart by their number.  Texts that share a sketch are compared with the first text of that
-bucket, never all with all.  Those that turn out different are regrouped by two sketches at once and
-compared again, so a passage that many texts quote does not hide links between the others.
+bucket, never all with all.  Where some turn out different, a passage that many texts quote may hide
+links between the others.  All texts of such buckets are therefore put side by side again by their
+rarest runs: near texts have one of these in common, so no link between them is missed.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ LEAST_SIMILARITY = 0.8
 #: Two texts that share eight of ten runs share a sketch with probability 0.5, and one of twenty almost surely.
 SKETCHES = 20
 RUNS_IN_SKETCH = 3
+#: Runs are counted by this many leading bits of their hash; the counts only decide which runs go first.
+COUNTED_BITS = 18
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))
 
 
@@ -123,6 +126,61 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
                   .mapInArrow(_compare(least), f"a {node}, b {node}, near boolean"), "duplicate-pairs")
 
 
+def _run_counts(texts: DataFrame) -> np.ndarray:
+    """About how often the runs occur, by the leading bits of their hashes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
+        for batch in batches:
+            runs = [stored_runs(words) for words in batch.column("words").to_pylist()]
+            counts += np.bincount(_slots(np.concatenate([np.zeros(0, np.uint64), *runs])), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["slot", "runs"])
+
+    found = texts.select("words").mapInArrow(count, "slot long, runs long").groupBy("slot").agg(F.sum("runs").alias("runs")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
+    counts[found.column("slot").to_numpy()] = found.column("runs").to_numpy()
+    return counts
+
+
+def _slots(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def _pairs_by_rare_runs(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs (``a``, ``b``) of texts of different classes that may share ``least`` of their runs.
+
+    With the runs of every text in one order, rare ones first, the first run that two texts share
+    bounds how many they can share.  For near texts it lies among the first ``1 - least`` of both.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_run_counts(texts))
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, rarest = [], []
+            for words in batch.column("words").to_pylist():
+                runs = stored_runs(words)
+                sizes.append(len(runs))
+                first = np.argsort(counts.value[_slots(runs)], kind="stable")[:int((1 - least) * len(runs) + 1e-9) + 1]
+                rarest.append(runs[first].view(np.int64))
+            yield pa.record_batch([batch.column("node"), batch.column("class"), pa.array(sizes, pa.int32()),
+                                   pa.array(rarest, pa.list_(pa.int64()))], ["node", "class", "size", "runs"])
+
+    node = texts.schema["node"].dataType.simpleString()
+    begun = stored(texts.mapInArrow(begin, f"node {node}, class long, size int, runs array<long>"), "duplicate-rare-runs")
+    entries = begun.select("node", "class", "size", F.posexplode("runs").alias("at", "run"))
+    # Texts of a run's largest class are compared with those of other classes only.
+    largest = (entries.groupBy("run", "class").agg(F.count("*").alias("texts"))
+               .groupBy("run").agg(F.max(F.struct("texts", "class")).alias("most"), F.count("*").alias("classes"))
+               .filter("classes > 1").select("run", F.col("most.class").alias("largest")))
+    shared = stored(entries.join(largest, "run").select("run", "node", "class", "size", (F.col("size") - F.col("at")).alias("rest"),
+                                                        (F.col("class") == F.col("largest")).alias("main")), "duplicate-shared-runs")
+    a, b = shared.filter("not main").alias("a"), shared.alias("b")
+    enough = F.least("a.rest", "b.rest") >= least / (1 + least) * (F.col("a.size") + F.col("b.size")) - 1e-6
+    return (a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.class") != F.col("b.class")) & enough
+                   & (F.col("b.main") | (F.col("a.node") < F.col("b.node"))))
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+
+
 def _grouped(docs: DataFrame, least: float) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``first`` (id and digest of the first text of its class) of every row."""
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
@@ -135,13 +193,14 @@ def _grouped(docs: DataFrame, least: float) -> DataFrame:
     members = texts.select(F.explode("sketches").alias("bucket"), "node")
     candidates = stored(_pairs_with_first(members), "duplicate-candidates")
     compared = _verified(candidates, texts, least)
-    left = (candidates.join(compared.filter("not near"), ["a", "b"]).groupBy(F.col("a").alias("node"))
-            .agg(F.collect_set("bucket").alias("shared")))  # at most one entry per sketch
-    twice = F.flatten(F.transform("shared", lambda x: F.transform(
-        F.filter("shared", lambda y: y >= x), lambda y: F.xxhash64(x, y))))
-    again = _pairs_with_first(stored(left.select(F.explode(twice).alias("bucket"), "node"), "duplicate-rest"))
-    compared = compared.union(_verified(again, texts, least))
     roots = connected_components(compared.filter("near"))
+    differing = candidates.join(compared.filter("not near"), ["a", "b"]).select("bucket").distinct()
+    unsettled = stored(members.join(differing, "bucket").select("node").distinct().join(texts.select("node", "words"), "node")
+                       .join(roots, "node", "left").select("node", F.xxhash64(F.coalesce("root", "node")).alias("class"), "words"),
+                       "duplicate-unsettled")
+    more = _verified(_pairs_by_rare_runs(unsettled, least), texts, least).filter("near")
+    if not more.isEmpty():
+        roots = connected_components(compared.filter("near").union(more))
     firsts = stored(texts.select("node").join(roots, "node", "left")
                     .select("node.digest", F.coalesce("root", "node").alias("first")), "duplicate-classes")
     return sketched.select("doc_id", "text_hash", "digest").join(firsts, "digest").select("doc_id", "text_hash", "digest", "first")

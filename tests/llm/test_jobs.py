@@ -116,6 +116,15 @@ def test_texts_that_share_one_long_block_are_not_near(spark):
     assert got == {i: i for i in range(4)}
 
 
+def test_near_texts_made_mostly_of_a_common_passage_are_linked(spark):
+    common, rows = prose(228, 2000), []
+    for pair in range(400):
+        own = prose(72, 2001 + pair).split()
+        rows += [(2 * pair, " ".join([common, *own])), (2 * pair + 1, " ".join([common, *own[:44], *prose(28, 9000 + pair).split()]))]
+    got = dict(near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
