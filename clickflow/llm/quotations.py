@@ -1,31 +1,80 @@
 """Conversations rebuilt from the passages that messages quote.
 
 A reply carries the text it answers behind ``>`` marks, and what that answered behind further ones.
-Each level is brought to one form and hashed.  A message answers the one whose own text and quoted
-text are its first and second level; so equal short texts in different places are told apart.
+Passages are brought to one form and hashed.  A message answers the latest earlier one that wrote what
+it quotes; the text quoted behind two marks tells equal passages in different places apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import stored
 
-_MARKS = r"^(?:\s?>)*"
+_MARKS = re.compile(r"(?:\s?>)*", re.ASCII)
+_LINE_ENDS = re.compile(r"\r\n|\r|\n")
+_PASSAGE = pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("answers", pa.int64()), ("size", pa.int32())])
+
+
+def _passage(lines: list[str]) -> tuple[int | None, int]:
+    """Hash and length of a passage in lower case with single spaces; no hash without any text."""
+    plain = " ".join(" ".join(lines).lower().split())
+    digest = blake2b(plain.encode("utf-8", "replace"), digest_size=8).digest()
+    return (int.from_bytes(digest, "little", signed=True) if plain else None), len(plain)
 
 
-def at_level(text: Column, level: int) -> Column:
-    """Lines of ``text`` behind exactly ``level`` quotation marks, without the marks."""
-    depth = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"\s", ""))
-    lines = F.filter(F.split(text, r"\r\n|\r|\n"), lambda line: depth(line) == level)
-    return F.array_join(F.transform(lines, lambda line: F.regexp_replace(line, _MARKS + (" ?" if level else ""), "")), "\n")
+def read_message(text: str) -> tuple[str, list[tuple[int, int, int | None, int]]]:
+    """A message's own text, and its passages: level, hash, hash of what it answers, and length.
+
+    The level is 0 for own text and 1 for quoted text.
+    """
+    levels: list[list[str]] = [[], [], []]
+    for line in _LINE_ENDS.split(text):
+        marks = _MARKS.match(line).group()
+        level = marks.count(">")
+        if level < 3:
+            levels[level].append(line[len(marks):] if level else line)
+    whole = [_passage(lines) for lines in levels]
+    found = {(level, whole[level][0], whole[level + 1][0], whole[level][1]) for level in range(2)}
+    return "\n".join(levels[0]), [p for p in found if p[1] is not None]
 
 
-def passage_hash(passage: Column) -> Column:
-    """Hash of a passage in lower case with single spaces; null without any text."""
-    plain = F.lower(F.trim(F.regexp_replace(passage, r"\s+", " ")))
-    return F.when(plain != "", F.xxhash64(plain))
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        read = [read_message(t or "") for t in batch.column("text").to_pylist()]
+        passages = [[dict(zip(("level", "hash", "answers", "size"), p)) for p in found] for _, found in read]
+        yield pa.record_batch([batch.column("message_id"), batch.column("author"), batch.column("span"), pa.array([own for own, _ in read], pa.string()),
+                               pa.array(passages, pa.list_(_PASSAGE))], ["message_id", "author", "span", "own", "passages"])
+
+
+def _answered(messages: DataFrame) -> DataFrame:
+    """``message_id`` and ``parent`` of the messages whose quotations are found in an earlier one.
+
+    The latest earlier message with a passage is looked up within its span of ids and, failing that,
+    in the spans before, so a passage that very many messages hold is spread over tasks.
+    """
+    each = messages.select("message_id", "span", F.explode("passages").alias("p")).select("message_id", "span", "p.*")
+    # Every passage is looked up by itself and together with what it answers.
+    keys = F.array(F.struct(F.col("hash").alias("key"), F.lit(False).alias("placed")),
+                   F.struct(F.xxhash64("hash", F.coalesce("answers", F.lit(0))).alias("key"), F.lit(True).alias("placed")))
+    each = each.withColumn("k", F.explode(keys)).select("*", "k.*").drop("k")
+    written = F.when(F.col("level") == 0, F.col("message_id"))
+    before = Window.partitionBy("key", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    asked = each.withColumn("near", F.max(written).over(before)).filter("level = 1")
+    spans = each.filter("level = 0").groupBy("key", "span").agg(F.max("message_id").alias("last"))
+    marks = spans.unionByName(each.filter("level = 1").select("key", "span", F.lit(None).cast("long").alias("last")).distinct())
+    marks = marks.groupBy("key", "span").agg(F.max("last").alias("last"))
+    earlier = marks.select("key", "span", F.max("last").over(
+        Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)).alias("far"))
+    found = asked.join(earlier, ["key", "span"]).withColumn("parent", F.coalesce("near", "far")).filter("parent is not null")
+    best = F.struct(F.col("placed") & F.col("answers").isNotNull(), "size", "placed", "parent")
+    return found.groupBy("message_id").agg(F.max(best).alias("best")).select("message_id", "best.parent")
 
 
 def _reply_levels(links: DataFrame) -> DataFrame:
@@ -54,23 +103,18 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``messages`` has ``message_id`` (unique, growing with time), ``author`` and ``text``.  Returns
     ``conversation_id`` (the id of its first message), ``level`` (replies between the two),
     ``message_id``, ``parent``, ``author`` and ``text``; in order of the first three columns a
-    conversation reads in order of its replies.  When several earlier messages fit a quotation, the
-    first one is taken.  A message whose quotation was cut or comes from elsewhere begins a conversation,
-    as do null and empty texts.  Rows without an id are left out; of repeated ids the smallest text counts.
+    conversation reads in order of its replies.  When several earlier messages fit a quotation, one that
+    answers the same text is preferred, and then the latest.  A message whose quotation comes from
+    elsewhere begins a conversation, as do null and empty texts.  Rows without an id are left out; of
+    repeated ids the smallest text counts.
     """
-    levels = [at_level(F.col("text"), i) for i in range(3)]
     one = (messages.filter("message_id is not null").groupBy(F.col("message_id").cast("long").alias("message_id"))
-           .agg(F.min(F.struct("text", "author")).alias("row")).select("message_id", "row.*"))
-    parsed = stored(one.select("message_id", "author", F.coalesce(levels[0], F.lit("")).alias("own"),
-                               *[passage_hash(v).alias(f"h{i}") for i, v in enumerate(levels)]), "quotations")
-    originals = (parsed.filter("h0 is not null").groupBy("h0", F.coalesce("h1", F.lit(0)).alias("before"))
-                 .agg(F.min("message_id").alias("original")))
-    originals = stored(originals.select(F.col("h0").alias("h1"), "before", "original"), "quoted-originals")
-    asked = parsed.withColumn("before", F.coalesce("h2", F.lit(0)))
-    earlier = F.when(F.col("original") < F.col("message_id"), F.col("original")).alias("parent")
-    replies = asked.filter("h1 is not null").join(originals, ["h1", "before"], "left")
-    openings = asked.filter("h1 is null").withColumn("original", F.lit(None).cast("long"))
-    columns = ["message_id", "author", F.trim("own").alias("text"), earlier]
-    linked = stored(replies.select(columns).union(openings.select(columns)), "linked-messages")
+           .agg(F.min(F.struct(F.col("text").cast("string").alias("text"), F.col("author").cast("string").alias("author"))).alias("row"))
+           .select("message_id", "row.*"))
+    spans = one.repartitionByRange("message_id").withColumn("span", F.spark_partition_id())
+    passage = "struct<level:int,hash:long,answers:long,size:int>"
+    read = stored(spans.mapInArrow(_read, f"message_id long, author string, span int, own string, passages array<{passage}>"), "quotations")
+    linked = stored(read.join(_answered(read), "message_id", "left")
+                    .select("message_id", "author", F.trim("own").alias("text"), "parent"), "linked-messages")
     return (linked.join(_reply_levels(linked), "message_id")
             .select(F.col("root").alias("conversation_id"), "level", "message_id", "parent", "author", "text"))

@@ -239,3 +239,10 @@ def test_quoted_replies(spark):
     got = {r.message_id: (r.conversation_id, r.level, r.parent, r.text) for r in rows}
     assert got == {1: (1, 0, None, "Hello all"), 2: (1, 1, 1, "hi Ann"), 3: (3, 0, None, "Another start"), 4: (3, 1, 3, "hi Ann"),
                    5: (3, 2, 4, "thanks"), 6: (6, 0, None, "what?"), 7: (7, 0, None, "")}
+
+
+def test_replies_to_repeated_texts_go_to_the_latest(spark):
+    # Made-up messages: conversations that open with the same words, each with one reply.
+    messages = [(i, "ann", "Good morning" if i % 2 == 0 else f"> Good morning\nanswer {i}") for i in range(60)]
+    rows = quotations.link_quotations(spark.createDataFrame(messages, "message_id long, author string, text string")).collect()
+    assert {r.message_id: r.parent for r in rows} == {i: i - 1 if i % 2 else None for i in range(60)}
