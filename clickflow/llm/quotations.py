@@ -32,16 +32,31 @@ def _passage(lines: list[str]) -> tuple[int | None, int]:
 def read_message(text: str) -> tuple[str, list[tuple[int, int, int | None, int]]]:
     """A message's own text, and its passages: level, hash, hash of what it answers, and length.
 
-    The level is 0 for own text and 1 for quoted text.
+    The level is 0 for own text and 1 for quoted text.  Each paragraph is a passage, and so is all text of
+    a level together.  A paragraph answers the last one before it that has one more mark.
     """
     levels: list[list[str]] = [[], [], []]
+    paragraphs: list[tuple[int, list[str]]] = []
+    open_level = None
     for line in _LINE_ENDS.split(text):
         marks = _MARKS.match(line).group()
-        level = marks.count(">")
+        level, rest = marks.count(">"), line[len(marks):]
         if level < 3:
-            levels[level].append(line[len(marks):] if level else line)
+            levels[level].append(rest if level else line)
+        if not rest.strip():
+            open_level = None
+        elif level == open_level:
+            paragraphs[-1][1].append(rest)
+        else:
+            paragraphs.append((level, [rest]))
+            open_level = level
     whole = [_passage(lines) for lines in levels]
     found = {(level, whole[level][0], whole[level + 1][0], whole[level][1]) for level in range(2)}
+    last: dict[int, int | None] = {}
+    for level, lines in paragraphs:
+        last[level], size = _passage(lines)
+        if level < 2:
+            found.add((level, last[level], last.get(level + 1), size))
     return "\n".join(levels[0]), [p for p in found if p[1] is not None]
 
 

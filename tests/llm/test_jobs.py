@@ -246,3 +246,11 @@ def test_replies_to_repeated_texts_go_to_the_latest(spark):
     messages = [(i, "ann", "Good morning" if i % 2 == 0 else f"> Good morning\nanswer {i}") for i in range(60)]
     rows = quotations.link_quotations(spark.createDataFrame(messages, "message_id long, author string, text string")).collect()
     assert {r.message_id: r.parent for r in rows} == {i: i - 1 if i % 2 else None for i in range(60)}
+
+
+def test_partial_quotations_are_linked(spark):
+    # Made-up messages: answers between quoted paragraphs, one paragraph quoted, and a nested quotation removed.
+    messages = [(1, "ann", "First point\nin two lines\n\nSecond point\n\nThird point"), (2, "bob", "> First point in\n> two lines\nyes\n\n> Third point\nno"),
+                (3, "cat", "> Second point\nmaybe"), (4, "ann", "> yes\n>\n> no\nwhy?"), (5, "dan", "> maybe\nsure"), (6, "eve", "> > Third point\n> no\nright")]
+    rows = quotations.link_quotations(spark.createDataFrame(messages, "message_id long, author string, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.parent) for r in rows} == {1: (1, None), 2: (1, 1), 3: (1, 1), 4: (1, 2), 5: (1, 3), 6: (1, 2)}
