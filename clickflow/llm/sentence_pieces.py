@@ -25,7 +25,7 @@ PART_BYTES = 1 << 20
 _PART_END = re.compile(rb"(?<=[0-9A-Za-z]) (?=[0-9A-Za-z])")
 NORMAL, BYTE, USER_DEFINED = 1, 6, 4
 BPE = 2
-ENCODED = "doc_id long, ids array<int>, starts array<long>, ends array<long>"
+ENCODED = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
@@ -112,7 +112,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
                 if size >= PART_BYTES or row == len(texts) - 1:
                     ids, starts, ends = zip(*held)
                     yield pa.record_batch([batch.column(0).slice(row + 1 - len(held), len(held)), _lists(ids, pa.int32()),
-                                           _lists(starts, pa.int64()), _lists(ends, pa.int64())],
+                                           _lists(starts, pa.int32()), _lists(ends, pa.int32())],
                                           ["doc_id", "ids", "starts", "ends"])
                     held, size = [], 0
 
@@ -126,7 +126,9 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
         library = SentencePieceProcessor(model_file=model)
         for batch in batches:
-            texts = [library.decode(ids.as_py()) if ids.is_valid and len(ids) else "" for ids in batch.column(1)]
+            column = batch.column(1)
+            ids = np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().fill_null(0))[:-1])
+            texts = [library.decode(own.tolist()) if len(own) else "" for own in ids[:len(column)]]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
