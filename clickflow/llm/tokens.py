@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Pieces kept per Python worker, about 150 MB; the cache starts anew beyond that.
+#: Pieces in each of the two generations of a Python worker's cache, about 150 MB.
 CACHED_PIECES = 700_000
 _SPACE_RUN = re.compile(r"\s \s")
 _PUNCTUATION = ".,;:!?|*#$%&"
@@ -30,6 +30,9 @@ class TextEncoder:
     space inside a longer run of white space are encoded whole, because there the split depends on
     both sides.
 
+    A full cache becomes the older generation.  Pieces that are used again move to the new one, so
+    frequent ones are never encoded twice, and the others go when that is full too.
+
     Cache keys never hold a space inside: ``"word"`` stands for the piece ``" word"``, and
     ``" word"`` for the piece ``"word"`` that has no space before it.
     """
@@ -40,6 +43,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._cache: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
@@ -72,6 +76,9 @@ class TextEncoder:
         cut: list[tuple[str, list[str]]] = []
         words, others = set(), set()
         while keys:
+            again = [key for key in keys if key in self._older]
+            self._cache.update(zip(again, map(self._older.pop, again)))
+            keys = keys.difference(again)
             smaller = set()
             for key in keys:
                 if key.isalpha():
@@ -91,7 +98,7 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
         if len(self._cache) > CACHED_PIECES:
-            self._cache.clear()
+            self._cache, self._older = {}, self._cache
         pieces: list[list[str] | None] = []
         missing: set[str] = set()
         for text in texts:
