@@ -81,14 +81,14 @@ def event_detail(events: DataFrame, *more: Column | str) -> DataFrame:
     )
 
 
-def audience_detail(events: DataFrame) -> DataFrame:
-    """One detail row per room enter or leave that names an anchor."""
+def audience_detail(events: DataFrame, *more: Column | str) -> DataFrame:
+    """One detail row per room enter or leave that names an anchor, and ``more`` columns."""
     rooms = room_events(events).withColumn("anchor_id", text_property("anchor_id"))
     return rooms.where(F.col("anchor_id").isNotNull()).select(
         "id", "anchor_id", "device_id", "event_type", "os", "province", "channel", "device_type",
         ms_to_timestamp("ts_ms").alias("event_time"),
         day_of_ms("ts_ms").alias("date"), hour_of_ms("ts_ms").alias("hour"),
-        process_time_now().alias("process_time"),
+        process_time_now().alias("process_time"), *more,
     )
 
 

@@ -29,7 +29,6 @@ from clickflow.functions.properties import int_property, text_property
 from clickflow.operators.decode import decode_all
 from clickflow.plans.gifts import anchor_earnings, anchor_totals
 from clickflow.plans.warehouse import load_messages
-from clickflow.session import has_files
 from clickflow.sinks.console import print_rows
 from clickflow.sinks.keyvalue import TableHash
 from clickflow.sinks.partitioned import write_partitioned
@@ -89,75 +88,37 @@ def start_event_warehouse(spark: SparkSession, records: DataFrame, folder: str,
 def start_live_audience(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
     """Room detail and room counters: two queries on one source, each with its checkpoint.
 
-    Detail: room events (each message once) appended by date and hour.
-    Counters: de-duplication state turns each batch into counter deltas per
-    (anchor, day); the batch adds them to the latest
-    counter snapshot of the days it touched and writes a new snapshot under
-    its own batch id (a replayed batch recomputes the same snapshot), then
-    upserts the touched keys into the key-value hash.  Work per batch depends
-    on the batch and on the number of rooms, not on the day's traffic.
+    Detail: room events (each message once) appended by date and hour.  Counters: each batch's
+    changes are summed where messages are found to be new, and again per room and day, where the
+    running counters are state; a batch neither reads nor writes earlier ones.  They are upserted into
+    the key-value hash with every batch or, with ``settings["refresh_seconds"]``, by timers that far
+    apart.  That choice is kept in the checkpoint, so a job cannot change it later.
     """
     store = TableHash(spark, _p(folder, "kv"), AUDIENCE_HASH)
-    snapshots = _p(folder, "counters")
-    events = once_per_message(sel.room_events(decode_all(records)).select(
-        *KEY, "id", "ts_ms", "event_type", "device_id", "os", "province", "channel", "device_type",
-        "properties", "append_time"))
+    decoded = decode_all(records)
+    detail = once_per_message(sel.audience_detail(decoded, "topic", "partition", "seq"))
 
     def detail_batch(rows: DataFrame, _epoch: int) -> None:
-        write_partitioned(sel.audience_detail(rows), _p(folder, "detail"))
-
-    # Two de-duplicated branches of the same source in one query: every room
-    # event once (message key), and each viewer's first enter of a room and
-    # day once.  Both keep their keys in the state store (JVM), so a batch
-    # carries exactly the increments of pv/online and of uv.
-    rooms = au.room_rows(decode_all(records)).select(*KEY, "append_time", "anchor_id", "date", "device_id",
-                                                     "is_enter")
-    messages = once_per_message(rooms).select(
-        "anchor_id", "date", F.when(F.col("is_enter"), 1).otherwise(0).alias("enter"),
-        F.when(F.col("is_enter"), 0).otherwise(1).alias("leave"), F.lit(0).alias("viewer"))
-    viewers = rooms.where(F.col("is_enter")).dropDuplicates(["anchor_id", "date", "device_id"]).select(
-        "anchor_id", "date", F.lit(0).alias("enter"), F.lit(0).alias("leave"), F.lit(1).alias("viewer"))
-    deltas = messages.unionByName(viewers)
+        write_partitioned(rows.drop(*KEY), _p(folder, "detail"))
+
+    rooms = au.room_rows(decoded)
+    enter, none = F.col("is_enter").cast("long"), F.lit(0).cast("long")
+    messages = once_per_message(
+        rooms.select(*KEY, "anchor_id", "date", none.alias("uv"), enter.alias("pv"), (2 * enter - 1).alias("online")),
+        state_functions.sum_changes, state_functions.COUNTERS_SCHEMA)
+    # Each viewer's first enter of a room and day.
+    viewers = rooms.where("is_enter").dropDuplicates(["anchor_id", "date", "device_id"]).select(
+        "anchor_id", "date", F.lit(1).cast("long").alias("uv"), none.alias("pv"), none.alias("online"))
+    refresh = (settings or {}).get("refresh_seconds")
+    counters = messages.unionByName(viewers).groupBy("anchor_id", "date").transformWithStateInPandas(
+        state_functions.RoomCounters(refresh and int(1000 * refresh)), state_functions.COUNTERS_SCHEMA, "append",
+        "processingTime" if refresh else "none")
 
     def counter_batch(batch: DataFrame, epoch: int) -> None:
-        change = batch.groupBy("anchor_id", "date").agg(
-            F.sum("viewer").cast("long").alias("d_uv"), F.sum("enter").cast("long").alias("d_pv"),
-            (F.sum("enter") - F.sum("leave")).cast("long").alias("d_online")).persist()
-        days = [r["date"] for r in change.select("date").distinct().collect()]
-        if not days:
-            change.unpersist()
-            return
-        current = _latest_counters(spark, snapshots, days, before=epoch)
-        merged = change.join(current, ["anchor_id", "date"], "full") if current is not None else \
-            change.withColumns({"uv": F.lit(0).cast("long"), "pv": F.lit(0).cast("long"),
-                                "online": F.lit(0).cast("long")})
-        merged = merged.select(
-            "anchor_id", "date",
-            (F.coalesce(F.col("uv"), F.lit(0)) + F.coalesce(F.col("d_uv"), F.lit(0))).alias("uv"),
-            (F.coalesce(F.col("pv"), F.lit(0)) + F.coalesce(F.col("d_pv"), F.lit(0))).alias("pv"),
-            (F.coalesce(F.col("online"), F.lit(0)) + F.coalesce(F.col("d_online"), F.lit(0))).alias("online"),
-            F.col("d_pv").isNotNull().alias("_touched"))
-        (merged.drop("_touched").withColumn("batch_id", F.lit(epoch).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "batch_id").parquet(snapshots))
-        written = _latest_counters(spark, snapshots, days, before=epoch + 1)
-        touched = change.select("anchor_id", "date")
-        store.write(au.snapshot_key_values(written.join(touched, ["anchor_id", "date"], "left_semi")), epoch)
-        change.unpersist()
-
-    return [start(events.writeStream.foreachBatch(detail_batch), _p(folder, "checkpoint-detail"), trigger),
-            start(deltas.writeStream.outputMode("append").foreachBatch(counter_batch),
-                  _p(folder, "checkpoint-counters"), trigger)]
-
-
-def _latest_counters(spark: SparkSession, path: str, days: list[str], before: int) -> DataFrame | None:
-    """Each day's newest counter snapshot written by a batch before ``before``."""
-    if not has_files(spark, path):
-        return None
-    snaps = spark.read.parquet(path)
-    snaps = snaps.where(F.col("date").isin(days) & (F.col("batch_id") < before))
-    latest = snaps.groupBy("date").agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(latest, ["date", "batch_id"], "left_semi").select("anchor_id", "date", "uv", "pv", "online")
+        store.write(au.snapshot_key_values(batch), epoch)
+
+    return [start(detail.writeStream.foreachBatch(detail_batch), _p(folder, "checkpoint-detail"), trigger),
+            start(counters.writeStream.outputMode("append").foreachBatch(counter_batch), _p(folder, "checkpoint-counters"), trigger)]
 
 
 def read_audience(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,20 +157,18 @@ def read_idle_rooms(spark: SparkSession, folder: str) -> DataFrame:
 def start_live_popularity(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
     """Popularity from keyed state per (device, anchor).
 
-    Each batch hands a pair's new events to its state function, which keeps
-    the pair's events and the visits that currently score, re-derives the
-    visits in event order (late events included) and emits only changes
-    (+1 when a visit starts scoring, -1 when a late event stops it).  The
-    deltas are appended per batch, with the event time reached; points are
-    their sum per anchor, each from 60 s after its enter on.
+    Each batch hands a pair's new events to its state, which derives the visits
+    of the hours they touch anew and emits only changes (+1 when a visit starts
+    scoring, -1 when a late event stops it).  The deltas are appended per batch,
+    with the event time reached; points are their sum per anchor, each from
+    60 s after its enter on.
     """
     rooms = au.room_rows(decode_all(records)).select(
         *KEY, "append_time", "id", "ts_ms", "device_id", "anchor_id", "is_enter")
     # No event is newer than its arrival, so a device whose clock is ahead does not move event time.
     rooms = once_per_message(rooms.withColumn("clock_ms", F.least("ts_ms", F.unix_millis("append_time")))).drop("append_time")
-    deltas = rooms.groupBy("device_id", "anchor_id").applyInPandasWithState(
-        state_functions.visit_deltas, state_functions.VISIT_DELTA_SCHEMA, state_functions.PAIR_STATE_SCHEMA,
-        "append", GroupStateTimeout.NoTimeout)
+    deltas = rooms.groupBy("device_id", "anchor_id").transformWithStateInPandas(
+        state_functions.RoomVisits(), state_functions.VISIT_DELTA_SCHEMA, "append", "none")
     store = FactTable(spark, _p(folder, "deltas"), ["device_id", "anchor_id", "enter_id", "delta", "batch_id"])
 
     def batch(rows: DataFrame, epoch: int) -> None:
