@@ -68,6 +68,7 @@ JOBS: dict[str, Job] = {
     "snapshot_key_values": audience.snapshot_key_values,
     "expire_idle_rooms": audience.expire_idle_rooms,
     "audience_uv_approx": audience.audience_uv_approx,
+    "viewer_reach": audience.viewer_reach,
     "pair_visits": visits.pair_visits,
     "qualify_dwell": visits.qualify_dwell,
     "apply_cooldown": visits.apply_cooldown,

@@ -8,12 +8,19 @@ for exactly that point may fill them (never region).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.geohash import geohash
+from clickflow.operators.lookups import run_with_limits
 from clickflow.operators.sizing import null_safe_key
 
+#: Lookups that a task keeps open, and how long it waits for each.
+LOOKUPS_AT_ONCE = 50
+LOOKUP_LIMIT_S = 5.0
 GEOCODER_COMPONENT = "$.regeocode.addressComponent"
 
 
@@ -61,8 +68,8 @@ def enrich_area_left(events: DataFrame, areas: DataFrame) -> DataFrame:
             .drop("d_geohash", "d_province", "d_city", "d_region"))
 
 
-def with_geocoded_area(responses: DataFrame) -> DataFrame:
-    """Province and city out of each saved geocoder response; failures give nulls."""
+def with_geocoded_area(responses: DataFrame, *more: str) -> DataFrame:
+    """Province and city out of each saved geocoder response, and ``more`` columns; failures give nulls."""
     comp = F.when(F.col("status") == 200,
                   F.try_variant_get(F.try_parse_json("body"), GEOCODER_COMPONENT, "variant"))
 
@@ -72,7 +79,7 @@ def with_geocoded_area(responses: DataFrame) -> DataFrame:
         return F.when((F.schema_of_variant(value) == "STRING") & (F.length(text) > 0), text)
 
     return responses.select("latitude", "longitude", part("province").alias("province"),
-                            part("city").alias("city"))
+                            part("city").alias("city"), *more)
 
 
 def fill_missing_area(enriched: DataFrame, geocoded: DataFrame, listed_cells: bool = True) -> DataFrame:
@@ -126,30 +133,32 @@ def unmatched_geohash_cells(events: DataFrame, areas: DataFrame) -> DataFrame:
 GEOCODER_RESPONSE_SCHEMA = "latitude double, longitude double, status int, body string"
 
 
-def geocode_points(points: DataFrame, resolver) -> DataFrame:
+def geocode_points(points: DataFrame, resolver: Callable[[float, float], tuple[int, str | None]],
+                   at_once: int = LOOKUPS_AT_ONCE, limit_s: float = LOOKUP_LIMIT_S) -> DataFrame:
     """Ask an outside reverse geocoder about each distinct point, once.
 
-    ``points`` holds distinct (latitude, longitude) rows (see
-    :func:`points_to_geocode`).  ``resolver(lat, lon) -> (status, body)`` is
-    supplied by the caller (an HTTP client with its own timeout); it runs on
-    the executors over Arrow batches of points.  A failing call
-    keeps the point with status 0 and no body, so the event keeps a null
-    area.  The answers have the shape of saved responses and feed
-    :func:`with_geocoded_area`.
+    ``points`` holds distinct (latitude, longitude) rows (see :func:`points_to_geocode`).  The caller's
+    ``resolver(latitude, longitude)`` gives status and body.  Each task keeps up to ``at_once`` lookups
+    open and gives one up after ``limit_s`` seconds, so slow answers hold nothing up.  The answers have
+    the shape of saved responses and feed :func:`with_geocoded_area`; a failed call has status 0, and a
+    point without an answer in time a null status.
     """
-    import pandas as pd
-
-    def ask(batches):
-        for pdf in batches:
-            statuses, bodies = [], []
-            for lat, lon in zip(pdf["latitude"], pdf["longitude"]):
-                try:
-                    status, body = resolver(float(lat), float(lon))
-                except Exception:
-                    status, body = 0, None
-                statuses.append(int(status))
-                bodies.append(body)
-            yield pd.DataFrame({"latitude": pdf["latitude"], "longitude": pdf["longitude"],
-                                "status": statuses, "body": bodies})
-
-    return points.select("latitude", "longitude").mapInPandas(ask, GEOCODER_RESPONSE_SCHEMA)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            calls = list(zip(*(column.to_pylist() for column in batch.columns)))
+            found = run_with_limits(resolver, calls, at_once, limit_s)
+            answers = [(None, None) if f is None else (0, None) if isinstance(f, Exception) else f for f in found]
+            yield pa.record_batch([*batch.columns, pa.array([status for status, _ in answers], pa.int32()),
+                                   pa.array([body for _, body in answers], pa.string())],
+                                  ["latitude", "longitude", "status", "body"])
+
+    # Lookups wait rather than compute: as many tasks as there are cores take part, however few the points.
+    spread = points.select("latitude", "longitude").repartition(points.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(ask, GEOCODER_RESPONSE_SCHEMA)
+
+
+def geocoding_outcomes(answers: DataFrame) -> DataFrame:
+    """Province and city of each point that :func:`geocode_points` asked about, and what became of the lookup."""
+    found = F.col("province").isNotNull() | F.col("city").isNotNull()
+    outcome = F.when(F.col("status").isNull(), "timeout").when(found, "found").otherwise("empty")
+    return with_geocoded_area(answers, "status").withColumn("outcome", outcome).drop("status")

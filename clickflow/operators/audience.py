@@ -18,6 +18,8 @@ from clickflow.operators.select import ROOM_ENTER, ROOM_LEAVE
 TICK_MS = 10_000
 IDLE_MS = 86_400_000
 HOUR_MS = 3_600_000
+#: Viewer sketches have two to this power registers, for a standard error of 0.8%.
+SKETCH_BITS = 14
 
 
 def room_rows(events: DataFrame) -> DataFrame:
@@ -61,6 +63,25 @@ def audience_uv_approx(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
         (F.count_if(F.col("is_enter")) - F.count_if(~F.col("is_enter"))).alias("online"))
 
 
+def viewer_summaries(rows: DataFrame) -> DataFrame:
+    """One HyperLogLog sketch of the viewers that entered, per anchor and hour; copies of a message change nothing."""
+    return rows.where("is_enter").groupBy("anchor_id", F.floor(F.col("ts_ms") / F.lit(HOUR_MS)).alias("hour")).agg(
+        F.hll_sketch_agg("device_id", F.lit(SKETCH_BITS)).alias("viewers"))
+
+
+def viewer_reach(summaries: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """Different viewers of each anchor on each day with an enter and the days before it, for spans of days.
+
+    Hourly sketches are joined into daily ones first, so that each anchor's window has one row per day.
+    """
+    daily = summaries.groupBy("anchor_id", F.floor(F.col("hour") / 24).alias("day")).agg(
+        F.hll_union_agg("viewers").alias("viewers"))
+    days = Window.partitionBy("anchor_id").orderBy("day")
+    return daily.select("anchor_id", day_of_ms(F.col("day") * 24 * HOUR_MS).alias("date"), *[
+        F.hll_sketch_estimate(F.hll_union_agg("viewers").over(days.rangeBetween(1 - span, 0))).alias(f"reach_{span}d")
+        for span in spans])
+
+
 def audience_snapshots(rows: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
     """Counters as of the end of each tick interval in which the room was active.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import audience as au
-from clickflow.plans.inputs import rooms, stage
+from clickflow.operators.audience import room_rows
+from clickflow.plans.inputs import decoded, rooms, stage
 
 
 def live_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +33,9 @@ def expire_idle_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Room counters with distinct viewers estimated by HyperLogLog++ sketches."""
     return au.audience_uv_approx(rooms(spark, data_dir))
+
+
+def viewer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different viewers of each anchor in the last 7 and 28 days, within 5%, from stored hourly sketches."""
+    summaries = stage(spark, au.viewer_summaries(room_rows(decoded(spark, data_dir))), "viewer-summaries")
+    return au.viewer_reach(summaries)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import area as ar
-from clickflow.plans.inputs import KEY, areas, decoded, geocoded, once
+from clickflow.plans.inputs import KEY, areas, decoded, geocoded, once, stage
 from clickflow.tables import load
 
 AREA_INPUT = [*KEY, "id", "ts_ms", "device_id", "latitude", "longitude", "province", "city", "region"]
@@ -50,6 +52,12 @@ def points_to_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     return ar.points_to_geocode(left)
 
 
+def geocode_points(spark: SparkSession, data_dir: str, resolver: Callable[[float, float], tuple[int, str | None]]) -> DataFrame:
+    """Ask an outside geocoder about every point that lacks an area, with what became of each lookup."""
+    answers = ar.geocode_points(points_to_geocode(spark, data_dir), resolver)
+    return ar.geocoding_outcomes(stage(spark, answers, "geocoder-answers"))
+
+
 def unmatched_geohash_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage gaps: cells events touch that the dictionary does not list."""
     return ar.unmatched_geohash_cells(_events(spark, data_dir), areas(spark, data_dir))

@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from clickflow.operators import area as ar
 from clickflow.operators import audience as au
 from clickflow.operators import gifts as gi
+from clickflow.operators import lookups
 from clickflow.operators import select as sel
 from clickflow.operators import users as us
 from clickflow.operators.visits import MIN_STAY_MS
@@ -44,9 +45,10 @@ KEY = ["topic", "partition", "seq"]
 AUDIENCE_HASH = "audience-count"
 TOTALS = {"points": gi.POINTS_DECIMAL, "rewards": "long", "unknown": "long"}
 
-# The per-key state functions run in Python workers; shipping their module by
-# value means executors need nothing but PySpark, pandas and numpy installed.
+# These functions run in Python workers; shipping their modules by value means
+# executors need nothing but PySpark, pandas and numpy installed.
 cloudpickle.register_pickle_by_value(state_functions)
+cloudpickle.register_pickle_by_value(lookups)
 
 
 def _p(folder: str, name: str) -> str:
@@ -300,7 +302,8 @@ def start_new_users(spark: SparkSession, records: DataFrame, folder: str, settin
             if earlier is not None:
                 known = known.union(ar.with_geocoded_area(earlier))
             points = ar.points_to_geocode(located.where("not matched")).join(known, ["latitude", "longitude"], "left_anti")
-            asked.append(ar.geocode_points(points, resolver), epoch)
+            # A point without an answer in time is asked again with its next launch.
+            asked.append(ar.geocode_points(points, resolver).where("status is not null"), epoch)
             if (every := asked.read()) is not None:
                 known = answers.union(ar.with_geocoded_area(every))
         located = ar.fill_missing_area(located, known, listed_cells=False)
