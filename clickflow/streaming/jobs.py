@@ -33,6 +33,7 @@ from clickflow.plans.warehouse import load_messages
 from clickflow.sinks.console import print_rows
 from clickflow.sinks.keyvalue import TableHash
 from clickflow.sinks.partitioned import write_partitioned
+from clickflow.sources.catalogue import gift_change_stream
 from clickflow.sources.dimensions import GIFT_COLUMNS, poll_into_log
 from clickflow.streaming import products as sp
 from clickflow.streaming import state_functions
@@ -195,7 +196,9 @@ def read_popularity(spark: SparkSession, folder: str, by: str = "anchor_id", fin
 def start_anchor_gifts(spark: SparkSession, records: DataFrame, folder: str, settings: dict, trigger=None):
     """Gift earnings by anchor, corrected when the catalogue gets a version for earlier rewards.
 
-    The catalogue is read on every batch: ``settings["gift_changes"]`` is a table of all its versions;
+    With ``settings["gift_reader"]``, a function (or its dotted name) that gives the catalogue rows changed
+    after a moment, the catalogue is a stream too, and a change alone corrects the totals.  Otherwise it
+    is read on every batch: ``settings["gift_changes"]`` is a table of all its versions;
     ``settings["gift_table"]`` instead is one that holds each gift's present row, and is polled into a
     log of versions.  With ``settings["console"]`` the totals that a batch changes are printed.
     """
@@ -208,18 +211,24 @@ def start_anchor_gifts(spark: SparkSession, records: DataFrame, folder: str, set
                         int_property("gift_id").alias("gift_id"))
     rewards = rewards.where(F.col("anchor_id").isNotNull() & F.col("gift_id").isNotNull())
     rewards = once_per_message(rewards).drop("append_time")
+    reader = settings.get("gift_reader")
+    if reader:
+        changes = gift_change_stream(spark, locate(reader) if isinstance(reader, str) else reader)
+        rewards = rewards.unionByName(changes.select(F.struct(*GIFT_COLUMNS).alias("change")), allowMissingColumns=True)
 
     def totals(rows: DataFrame, catalogue_rows: DataFrame, sign: int = 1) -> DataFrame:
         priced = anchor_totals(gi.enrich_gifts_as_of(rows, gi.gift_validity_ranges(catalogue_rows)))
         return priced if sign > 0 else priced.select("anchor_id", *[(-F.col(c)).alias(c) for c in TOTALS])
 
-    def batch(fresh: DataFrame, epoch: int) -> None:
-        fresh = fresh.persist()
+    def batch(rows: DataFrame, epoch: int) -> None:
+        rows = rows.persist()
+        fresh = rows.where("change is null").drop("change") if reader else rows
         facts.append(fresh, epoch)
         if settings.get("gift_table"):
             poll_into_log(spark, spark.read.parquet(settings["gift_table"]), catalogue)
         known, earlier = versions.read(before=epoch), facts.read(before=epoch)
-        changes = gi.gift_versions(spark.read.parquet(catalogue).select(*GIFT_COLUMNS))
+        arrived = rows.where("change is not null").select("change.*") if reader else spark.read.parquet(catalogue)
+        changes = gi.gift_versions(arrived.select(*GIFT_COLUMNS))
         new = (changes if known is None else changes.join(known, ["id", "update_time"], "left_anti")).persist()
         if not new.isEmpty():
             versions.append(new, epoch)
@@ -236,7 +245,7 @@ def start_anchor_gifts(spark: SparkSession, records: DataFrame, folder: str, set
             now = read_running_gifts(spark, folder).where((F.col("batch_id") == epoch) & F.col("changed"))
             print_rows(now.select("anchor_id", "points", "rewards"), _p(folder, f"console/batch_id={epoch}"))
         new.unpersist()
-        fresh.unpersist()
+        rows.unpersist()
 
     return [start(rewards.writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
 
