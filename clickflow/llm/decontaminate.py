@@ -27,13 +27,18 @@ _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _automata: dict[str, object] = {}
 
 
-def item_windows(items: list[tuple[str, str | None]], size: int = WINDOW_WORDS) -> dict[str, list[str]]:
-    """Ids of the items that hold each window: ``size`` words in a row, or all words of a shorter item."""
+def item_windows(items: list[tuple[str | None, str | None]], size: int = WINDOW_WORDS) -> dict[str, list[str]]:
+    """Ids of the items that hold each window: ``size`` words in a row, or all words of a shorter item.
+
+    The windows of an item without an id count too, but name no item.
+    """
     windows: dict[str, set[str]] = {}
     for item_id, text in items:
         words = (text or "").encode().translate(WORD_BYTES).split()
         for i in range(max(1, len(words) - size + 1) if words else 0):
-            windows.setdefault(b" ".join(words[i:i + size]).decode("latin-1"), set()).add(item_id)
+            ids = windows.setdefault(b" ".join(words[i:i + size]).decode("latin-1"), set())
+            if item_id is not None:
+                ids.add(item_id)
     return {window: sorted(ids) for window, ids in windows.items()}
 
 
@@ -74,7 +79,7 @@ def find_items(text: bytes, found) -> tuple[int, int, list[str], list[tuple[int,
 
 def _shared_windows(benchmark: DataFrame, size: int) -> Broadcast:
     """The windows of all items, sent to every executor once."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).filter("item_id is not null")
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     if total > MAX_ITEM_BYTES:
         raise ValueError(f"{total} bytes of benchmark text; scan for at most {MAX_ITEM_BYTES} at a time")
@@ -97,8 +102,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = WIND
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside a window of an item), ``items`` (ids as
     sorted strings) and ``spans`` (hit passages, in characters of the original text) for each row,
-    repeated ones included.  A null or empty text has no words; items without words, and null ones,
-    match nothing.  Other columns are ignored.  The benchmark must fit one automaton
+    repeated ones included.  A null or empty text has no words; items without words match
+    nothing, and those without an id are hit but not listed.  Other columns are ignored.  The benchmark must fit one automaton
     (``MAX_ITEM_BYTES`` of text); a larger one is an error, to be scanned for in parts.
     """
     shared = _shared_windows(benchmark, size)
