@@ -15,7 +15,8 @@ from clickflow.llm.components import stored
 #: Verdict by rule; a rule is a host, for itself and its subdomains, and the start of a path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 DAMPING = 0.85
-ROUNDS = 8
+#: Ranks of a kind sum to one at most; they are settled once they change by less than this in all.
+TOLERANCE = 1e-3
 STORED_EVERY = 4
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -43,11 +44,12 @@ def host_links(pages: DataFrame) -> DataFrame:
             .filter("source != target and source != '' and target != ''").distinct())
 
 
-def spread_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def spread_trust(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of all hosts that either reaches.
 
     ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``weight``; the weights of a kind are scaled
-    to a sum of one.
+    to a sum of one.  The rounds end when the ranks change by less than ``tolerance`` between two that
+    are stored, so the longer the paths of links, the further trust goes.
     """
     along = links.select(F.lit("trust").alias("kind"), F.col("source").alias("giver"), F.col("target").alias("taker"))
     against = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("giver"), F.col("source").alias("taker"))
@@ -58,12 +60,16 @@ def spread_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, dampi
     seeds = stored(seeds.join(F.broadcast(total), "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("rank")),
                    "trust-seeds")
     ranks, start = seeds, seeds.withColumn("rank", F.col("rank") * (1 - damping))
-    for i in range(1, rounds + 1):
-        given = (ranks.withColumnRenamed("host", "giver").join(edges, ["kind", "giver"])
-                 .select("kind", F.col("taker").alias("host"), (F.col("rank") * damping / F.col("degree")).alias("rank")))
-        ranks = given.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if i % STORED_EVERY == 0:
-            ranks = stored(ranks, "trust-ranks")
+    change = 1.0
+    while change >= tolerance:
+        before = ranks
+        for _ in range(STORED_EVERY):
+            given = (ranks.withColumnRenamed("host", "giver").join(edges, ["kind", "giver"])
+                     .select("kind", F.col("taker").alias("host"), (F.col("rank") * damping / F.col("degree")).alias("rank")))
+            ranks = given.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = stored(ranks, "trust-ranks")
+        moved = ranks.union(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(F.abs(F.sum("rank")).alias("moved"))
+        change = moved.agg(F.coalesce(F.sum("moved"), F.lit(0.0))).first()[0]
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 
