@@ -16,11 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.components import stored
 from clickflow.llm.words import WORD_BYTES, text_bytes
 from clickflow.session import work_dir
 from clickflow.tables import load
 
-LANGUAGES = ("de", "en", "es", "fr")
+#: A declared tag names a language of the corpus from this number and share of tagged texts on.
+LEAST_TEXTS = 5
+LEAST_SHARE = 0.001
+#: Told apart where no language has been declared often enough.
+COMMON_LANGUAGES = ("de", "en", "es", "fr")
 #: Given to texts that resemble none of the languages.
 UNKNOWN = "und"
 TRIGRAM_BITS = 14
@@ -32,6 +37,8 @@ SMOOTHING = 5.0
 MIN_PROBABILITY = 0.5
 #: Numbers, keys and addresses say nothing about a language, so digits separate words here.
 LETTERS = bytes(32 if 0x30 <= b <= 0x39 else b for b in WORD_BYTES)
+#: Names that hardly any table has.
+_KEY = ["language judged id", "language judged text"]
 _MARKUP = re.compile(rb"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", re.S | re.I)
 
 
@@ -45,9 +52,21 @@ def _trigrams(text: bytes, markup: bool) -> np.ndarray:
     return codes * np.uint32(2654435761) >> np.uint32(32 - TRIGRAM_BITS)
 
 
+def _plain_tag(declared: Column) -> Column:
+    return F.lower(F.regexp_extract(F.trim(declared), "^[A-Za-z]+", 0))
+
+
+def declared_languages(rows: DataFrame) -> tuple[str, ...]:
+    """The languages that texts declare often enough to learn them (at most 1 / ``LEAST_SHARE``)."""
+    counts = stored(rows.groupBy(_plain_tag(F.col("declared")).alias("tag")).count().filter("tag != ''"), "language-tags")
+    least = LEAST_SHARE * (counts.agg(F.sum("count")).first()[0] or 0)
+    found = counts.filter(F.col("count") >= F.lit(max(LEAST_TEXTS, least))).select("tag").collect()
+    return tuple(sorted(r.tag for r in found)) or COMMON_LANGUAGES
+
+
 def language_tag(declared: Column, languages: tuple[str, ...]) -> Column:
     """Number of the declared language among ``languages``, their count if it is none of them, or null."""
-    tag = F.lower(F.regexp_extract(F.trim(declared), "^[A-Za-z]+", 0))
+    tag = _plain_tag(declared)
     place = F.array_position(F.array(*map(F.lit, languages)), tag).cast("int") - 1
     return F.when(F.length(tag) > 0, F.when(place >= 0, place).otherwise(len(languages)))
 
@@ -83,16 +102,17 @@ def _likelihoods(model: np.ndarray, text: bytes, markup: bool) -> np.ndarray:
     return model[:, _trigrams(text, markup)].sum(1, dtype=np.float64) * TRIGRAM_WEIGHT
 
 
-def weigh_evidence(rows: DataFrame, keys: list[str], languages: tuple[str, ...] = LANGUAGES,
+def weigh_evidence(rows: DataFrame, keys: list[str], languages: tuple[str, ...] | None = None,
                    markup: bool = False) -> DataFrame:
     """Language of every row by all its evidence: ``keys``, ``language``, ``probability``, ``text_language``.
 
     ``rows`` has the ``keys``, ``text``, ``declared`` (a language tag), ``host``, ``domain`` and
     ``suffix``; any of them may be null and then says nothing.  Rows stay apart even when their keys
     repeat.  A row whose text has no words is judged by the rest of its evidence; text that resembles
-    no language is ``und``.
+    no language is ``und``.  Without ``languages``, those that the rows declare are told apart.
     """
     spark = rows.sparkSession
+    languages = languages or declared_languages(rows)
     size = len(languages) + 1
     rows = rows.withColumn("tag", language_tag(F.col("declared"), languages))
     shared = spark.sparkContext.broadcast(trigram_model(rows, languages, markup))
@@ -157,7 +177,7 @@ def weigh_evidence(rows: DataFrame, keys: list[str], languages: tuple[str, ...]
                     best(F.col("share")).alias("text_language")))
 
 
-def page_languages(pages: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
+def page_languages(pages: DataFrame, languages: tuple[str, ...] | None = None) -> DataFrame:
     """Language of every web page (``page_id``, ``url``, ``html``).
 
     Null or empty pages and addresses are judged by what is left, at last by the corpus as a whole.
@@ -171,21 +191,23 @@ def page_languages(pages: DataFrame, languages: tuple[str, ...] = LANGUAGES) ->
     return weigh_evidence(rows, ["page_id"], languages, markup=True)
 
 
-def keep_known_languages(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES,
+def keep_known_languages(docs: DataFrame, languages: tuple[str, ...] | None = None,
                          least: float = MIN_PROBABILITY) -> DataFrame:
     """The rows of ``docs`` whose text is in one of ``languages`` with a probability of ``least`` or more.
 
+    Without ``languages``, all that documents declare often enough are kept.
+
     Documents have ``doc_id``, ``text``, ``lang`` (declared) and ``source`` (used as host).  Rejected
     rows are taken out by id and text, so a repeated or missing id rejects no other document.
     """
     nothing = F.lit(None).cast("string")
-    key = lambda docs: [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.xxhash64("text").alias("_text")]
+    key = lambda docs: [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(_KEY[0]), F.xxhash64("text").alias(_KEY[1])]
     rows = docs.select(*key(docs), F.col("text"), F.col("lang").alias("declared"), F.col("source").alias("host"),
                        nothing.alias("domain"), nothing.alias("suffix"))
-    judged = weigh_evidence(rows, ["_id", "_text"], languages)
-    rejected = judged.filter((F.col("language") == UNKNOWN) | (F.col("probability") < least)).select("_id", "_text").distinct()
+    judged = weigh_evidence(rows, _KEY, languages)
+    rejected = judged.filter((F.col("language") == UNKNOWN) | (F.col("probability") < least)).select(_KEY).distinct()
     columns = docs.columns
-    return docs.select("*", *key(docs)).join(rejected, ["_id", "_text"], "left_anti").select(columns)
+    return docs.select("*", *key(docs)).join(rejected, _KEY, "left_anti").select(columns)
 
 
 def page_language_report(spark: SparkSession, data_dir: str) -> DataFrame:

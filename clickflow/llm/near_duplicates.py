@@ -29,6 +29,8 @@ SKETCHES = 20
 RUNS_IN_SKETCH = 3
 #: Runs are counted by this many leading bits of their hash; the counts only decide which runs go first.
 COUNTED_BITS = 18
+#: Names that hardly any table has.
+_KEY = ["duplicate kept id", "duplicate kept text", "duplicate kept rows"]
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))
 
 
@@ -224,20 +226,20 @@ def keep_one_of_each_class(docs: DataFrame, least: float = LEAST_SIMILARITY) ->
 
     Of each class the document with the smallest id stays; of repeated rows, one.
     """
-    key = [F.coalesce("doc_id", F.lit(-1 << 63)).alias("_id"), F.xxhash64("text").alias("_text")]
+    key = [F.coalesce("doc_id", F.lit(-1 << 63)).alias(_KEY[0]), F.xxhash64("text").alias(_KEY[1])]
     first = _grouped(docs, least).filter((F.col("first.digest") == F.col("digest"))
                                          & (F.coalesce("doc_id", F.lit(-1 << 63)) == F.col("first.id")))
     # Equal words may come in different spelling: one text of the id is chosen, with its number of rows.
-    kept = (first.groupBy(F.col("first.id").alias("_id"), "text_hash", "digest").agg(F.count("*").alias("rows"))
-            .groupBy("_id", "digest").agg(F.min(F.struct("text_hash", "rows")).alias("one"))
-            .select("_id", F.col("one.text_hash").alias("_text"), F.col("one.rows").alias("_rows")))
+    kept = (first.groupBy(F.col("first.id").alias(_KEY[0]), "text_hash", "digest").agg(F.count("*").alias("rows"))
+            .groupBy(_KEY[0], "digest").agg(F.min(F.struct("text_hash", "rows")).alias("one"))
+            .select(_KEY[0], F.col("one.text_hash").alias(_KEY[1]), F.col("one.rows").alias(_KEY[2])))
     kept = stored(kept, "duplicate-kept")
-    rows = docs.select("*", *key).join(kept, ["_id", "_text"])
-    single = rows.filter("_rows = 1").select(docs.columns)
-    if kept.filter("_rows > 1").isEmpty():
+    rows = docs.select("*", *key).join(kept, _KEY[:2])
+    single = rows.filter(F.col(_KEY[2]) == 1).select(docs.columns)
+    if kept.filter(F.col(_KEY[2]) > 1).isEmpty():
         return single
     names = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    repeated = rows.filter("_rows > 1").groupBy("_id", "_text").agg(F.first(names).alias("row")).select("row.*")
+    repeated = rows.filter(F.col(_KEY[2]) > 1).groupBy(_KEY[0], _KEY[1]).agg(F.first(names).alias("row")).select("row.*")
     return single.union(repeated)
 
 

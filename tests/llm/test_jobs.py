@@ -141,6 +141,9 @@ def test_benchmark_items(spark, docs, empty):
     assert found[50].items == ["1", "2"] and found[50].n_hit == 2 + 13
     assert [text[s.start:s.end] for s in found[50].spans][0] == "SHORT, item"
     assert found[5].n_words == found[5].n_hit == found[None].n_hit == 0
+    # An item without an id is found, though it can't be listed.
+    alone = decontaminate.find_benchmark_items(docs.filter("text = 'alone'"), items).first()
+    assert (alone.n_words, alone.n_hit, alone.items) == (1, 1, [])
     kept = decontaminate.drop_contaminated_documents(more, items)
     assert {r.doc_id for r in kept.collect()} == {4, 5, 6, 7, 8, None} and kept.columns == docs.columns
     assert decontaminate.find_benchmark_items(empty, items).count() == 0
@@ -201,6 +204,19 @@ def test_languages_from_all_evidence(spark, docs, empty):
     assert language.keep_known_languages(empty).count() == 0
 
 
+def test_every_declared_language_is_kept(spark):
+    # Made-up words of five languages, one of them rare, and texts of random letters.
+    rng = random.Random(6)
+    letters = {"de": "aeinrs", "en": "ethoa", "fr": "uleqv", "it": "zogci", "pt": "mdpxb"}
+    text = lambda own: " ".join("".join(rng.choices(own, k=6)) for _ in range(60))
+    rows = [(i, text(letters[tag]), tag) for i, tag in enumerate(["de", "en", "fr", "pt"] * 40 + ["it"] * 12)]
+    rows += [(1000, "".join(rng.choices("0123456789", k=300)), None), (1001, text(letters["it"]), None), (1002, text(letters["it"]), "de")]
+    docs = spark.createDataFrame([(*r, "s", 1, 2) for r in rows], "doc_id long, text string, lang string, source string, _id int, _text int")
+    kept = language.keep_known_languages(docs)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {r[0] for r in rows if r[0] != 1000}
+    assert near_duplicates.keep_one_of_each_class(docs.withColumnRenamed("source", "_rows")).count() == len(rows)
+
+
 def test_largest_inner_products(spark):
     rng = np.random.default_rng(3)
     x = rng.integers(-20, 20, (700, 6))
@@ -231,6 +247,16 @@ def test_url_verdicts(spark):
     assert got[5] == got[6] == ("", "", None, "allow") and got[7][2] == "org/fr/"
 
 
+def test_trust_reaches_hosts_far_from_a_seed(spark):
+    # Made-up chains of links: away from a trusted host, and towards a blocked one.
+    links = [(f"t{i}", f"t{i + 1}") for i in range(20)] + [(f"b{i + 1}", f"b{i}") for i in range(20)]
+    seeds = spark.createDataFrame([("trust", "t0", 1.0), ("distrust", "b0", 1.0)], "kind string, host string, weight double")
+    found = {r.host: r for r in url_filter.spread_trust(seeds, spark.createDataFrame(links, "source string, target string")).collect()}
+    for i in (0, 5, 20):
+        assert found[f"t{i}"].trust == pytest.approx(0.15 * 0.85 ** i) and found[f"t{i}"].distrust == 0
+        assert found[f"b{i}"].distrust == pytest.approx(0.15 * 0.85 ** i) and found[f"b{i}"].trust == 0
+
+
 def test_quoted_replies(spark):
     # Made-up messages: two threads that begin alike, a nested quotation, a cut one, and missing values.
     messages = [(1, "ann", "Hello all"), (2, "bob", "> Hello  ALL\nhi Ann"), (3, "cat", "Another start"), (4, "dan", "> Another start\nhi Ann"),
