@@ -23,6 +23,8 @@ MESSAGE_KEY = ["topic", "partition", "seq"]
 DIGITS = r"^[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 JSON_OBJECT_START = r"^\s*\{"
+#: What stands before the next number of a JSON text (strings are passed over whole), and the number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*)'
 
 REASONS = ("not_json", "no_event_type", "no_timestamp")
 
@@ -101,19 +103,20 @@ def parse_messages(records: DataFrame) -> DataFrame:
 def _properties(v: Column, text: Column) -> Column:
     """The properties as JSON text; numbers keep the digits they were sent with.
 
-    A parsed number forgets how it was written (``7.0`` becomes ``7``), so those with a point or an
-    exponent are read from the message itself, which few messages need.
+    A parsed number forgets how it was written (``7.0`` becomes ``7``), so objects that hold a number
+    other than a plain integer are read once more with all numbers quoted, which few messages need.
     """
     parsed = F.try_variant_get(v, "$.properties", "map<string,string>")
-    own = F.regexp_extract(text, r'"properties"\s*:\s*(\{[^{}]*\})', 1)
-    number = r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]'
+    kinds = F.schema_of_variant(_field(v, "properties"))
+    quoted = F.regexp_replace(text, NEXT_NUMBER, '$1"$2"')
+    sent = F.map_entries(F.from_json(quoted, "properties map<string,string>")["properties"])
 
     def as_sent(key: Column, value: Column) -> Column:
-        pattern = F.concat(F.lit('"\\Q'), key, F.lit("\\E" + number))
-        found = F.call_function("regexp_extract", own, pattern, F.lit(1))
-        return F.when(found != "", found).otherwise(value)
+        # Of a repeated key the last value counts, as in the parsed object.
+        own = F.try_element_at(F.filter(sent, lambda entry: entry["key"] == key), F.lit(-1))["value"]
+        return F.when(own.rlike(NUMBER_TEXT), own).otherwise(value)
 
-    return F.when(own.rlike(r':\s*-?[0-9]+(\.|[eE])[0-9+-]'), F.transform_values(parsed, as_sent)).otherwise(parsed)
+    return F.when(kinds.rlike("DECIMAL|DOUBLE|FLOAT"), F.transform_values(parsed, as_sent)).otherwise(parsed)
 
 
 def event_columns(parsed: DataFrame, *more: Column) -> DataFrame:
