@@ -15,7 +15,7 @@ import os
 from pydoc import locate
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -44,6 +44,8 @@ from clickflow.tables import load
 
 KEY = ["topic", "partition", "seq"]
 AUDIENCE_HASH = "audience-count"
+#: Groups that a room's viewers are spread over.
+VIEWER_BLOCKS = 64
 TOTALS = {"points": gi.POINTS_DECIMAL, "rewards": "long", "unknown": "long"}
 
 # These functions run in Python workers; shipping their modules by value means
@@ -139,20 +141,31 @@ def read_audience(spark: SparkSession, folder: str) -> DataFrame:
 def start_idle_rooms(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
     """All-time room counters that restart after a day without events.
 
-    Each batch stores what it adds per anchor, hour and device, so its work does not grow with the
-    history.  Spells follow from these sums, however late an event extends or joins them.
+    The spells of each room are state, and every batch stores those that it changes, so its work does
+    not grow with the history.  Events are summed by room and hour where messages are found to be new,
+    and viewers by blocks of devices, so a popular room reaches its own state as a few sums.
     """
-    rooms = au.room_rows(decode_all(records)).select(*KEY, "ts_ms", "device_id", "anchor_id", "is_enter")
-    parts = FactTable(spark, _p(folder, "parts"), ["anchor_id", "bucket", "device_id", "batch_id"])
-
-    def batch(rows: DataFrame, epoch: int) -> None:
-        parts.append(au.room_parts(rows), epoch)
-
-    return [start(once_per_message(rooms).writeStream.foreachBatch(batch), _p(folder, "checkpoint"), trigger)]
+    rooms = au.room_rows(decode_all(records))
+    events = once_per_message(rooms.select(*KEY, "anchor_id", "ts_ms", "is_enter"),
+                              state_functions.sum_room_hours, state_functions.ROOM_PART_SCHEMA)
+    block = F.pmod(F.xxhash64("device_id"), F.lit(VIEWER_BLOCKS))
+    viewers = rooms.where("is_enter").select("anchor_id", block.alias("block"), "device_id", "ts_ms").groupBy(
+        "anchor_id", "block").transformWithStateInPandas(
+        state_functions.ViewerHours(), state_functions.ROOM_PART_SCHEMA, "append", "none")
+    spells = events.unionByName(viewers).groupBy("anchor_id").transformWithStateInPandas(
+        state_functions.RoomSpells(au.IDLE_MS), state_functions.SPELL_SCHEMA, "append", "none")
+    store = FactTable(spark, _p(folder, "spells"), ["anchor_id", "start_ms", "batch_id"])
+    return [start(spells.writeStream.outputMode("append").foreachBatch(store.append), _p(folder, "checkpoint"), trigger)]
 
 
 def read_idle_rooms(spark: SparkSession, folder: str) -> DataFrame:
-    return au.idle_spells(FactTable(spark, _p(folder, "parts"), []).rows())
+    """The latest counters of every spell, numbered in time order."""
+    rows = FactTable(spark, _p(folder, "spells"), []).rows()
+    latest = rows.groupBy("anchor_id", "start_ms").agg(
+        F.max_by(F.struct("end_ms", "uv", "pv", "online", "gone"), "batch_id").alias("now")).where("not now.gone")
+    order = Window.partitionBy("anchor_id").orderBy("start_ms")
+    return latest.select("anchor_id", F.row_number().over(order).alias("spell"), "start_ms",
+                         "now.end_ms", "now.uv", "now.pv", "now.online")
 
 
 # Popularity ------------------------------------------------------------------
@@ -252,7 +265,6 @@ def start_anchor_gifts(spark: SparkSession, records: DataFrame, folder: str, set
 
 def read_running_gifts(spark: SparkSession, folder: str) -> DataFrame:
     """Each anchor's running total after every batch that touched it, and whether it ``changed`` points or rewards."""
-    from pyspark.sql import Window
     deltas = FactTable(spark, _p(folder, "running"), []).rows()
     upto = Window.partitionBy("anchor_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return deltas.select("anchor_id", "batch_id",
