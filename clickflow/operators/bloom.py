@@ -1,14 +1,15 @@
 """A Bloom filter of keys, built and queried with Spark SQL.
 
 The filter is ``bits`` bits with ``hashes`` hash functions (xxhash64 of the
-key with a per-function salt).  It is stored as rows (word, mask): word
-``w`` holds bits ``64w .. 64w+63``.  It has at most ``bits / 64`` rows and
-answers "maybe seen" with false positives but never a false negative.
+key with a per-function salt).  It is stored as rows of words: word ``w``
+holds bits ``64w .. 64w+63`` and the days on which they were first set, so one
+table answers for every day.  It has at most ``bits / 64`` rows and answers
+"maybe seen" with false positives but never a false negative.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAST_BITS = 1 << 20
@@ -30,30 +31,30 @@ def _bit(position: str) -> Column:
     return F.expr(f"shiftleft(1L, CAST(pmod({position}, 64) AS INT))")
 
 
-def build(keys: DataFrame, key: str, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES) -> DataFrame:
-    """The filter holding every value of ``keys[key]``."""
-    pos = keys.select(F.explode(_positions(F.col(key), bits, hashes)).alias("_p"))
-    return merge(pos.select(F.shiftright("_p", 6).cast("int").alias("word"), _bit("_p").alias("mask")))
+def daily_filter(keys: DataFrame, key: str, day: str, bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES) -> DataFrame:
+    """The filter of every day at once: each ``word`` with the days that set more of its bits.
 
-
-def merge(*filters: DataFrame) -> DataFrame:
-    """Union of filters (bitwise or per word)."""
-    rows = filters[0]
-    for other in filters[1:]:
-        rows = rows.unionByName(other)
-    return rows.groupBy("word").agg(F.bit_or("mask").alias("mask"))
+    ``history`` holds (day, bits first set on that day).  As bits are only ever added, it has at most
+    64 entries however many days there are.
+    """
+    set_bits = keys.select(F.col(day).alias("day"), F.explode(_positions(F.col(key), bits, hashes)).alias("_p"))
+    daily = set_bits.groupBy("day", F.shiftright("_p", 6).alias("word")).agg(F.bit_or(_bit("_p")).alias("mask"))
+    earlier = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.coalesce(F.bit_or("mask").over(earlier), F.lit(0).cast("long"))
+    fresh = daily.withColumn("mask", F.col("mask").bitwiseAND(F.bitwise_not(known))).where("mask != 0")
+    return fresh.groupBy("word").agg(F.collect_list(F.struct("day", "mask")).alias("history"))
 
 
-def might_contain(rows: DataFrame, key: str, row_id: str, bloom: DataFrame,
-                  bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES) -> DataFrame:
-    """``rows`` with ``maybe_seen``: true when every hashed bit of the key is set.
+def seen_before(rows: DataFrame, key: str, day: str, row_id: str, filters: DataFrame,
+                bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES) -> DataFrame:
+    """``rows`` with ``maybe_seen``: true when days before the row's own set every hashed bit of its key.
 
     Each row's positions are looked up by a join, which Spark turns into a broadcast when the
     filter is small, and counted back per ``row_id``.
     """
-    probes = rows.select(row_id, F.posexplode(_positions(F.col(key), bits, hashes)).alias("_i", "_p"))
-    probes = probes.select(row_id, F.shiftright("_p", 6).cast("int").alias("word"), _bit("_p").alias("_bit"))
-    hits = probes.join(bloom, "word", "left").groupBy(row_id).agg(
-        F.count_if(F.coalesce(F.col("mask"), F.lit(0)).bitwiseAND(F.col("_bit")) != 0).alias("_hits"))
+    probes = rows.select(row_id, F.col(day).alias("_day"), F.explode(_positions(F.col(key), bits, hashes)).alias("_p"))
+    probes = probes.select(row_id, "_day", F.shiftright("_p", 6).alias("word"), _bit("_p").alias("_bit"))
+    is_set = F.exists("history", lambda h: (h["day"] < F.col("_day")) & (h["mask"].bitwiseAND(F.col("_bit")) != 0))
+    hits = probes.join(filters, "word").groupBy(row_id).agg(F.count_if(is_set).alias("_hits"))
     return rows.join(hits, row_id, "left").withColumn(
         "maybe_seen", F.coalesce(F.col("_hits"), F.lit(0)) == hashes).drop("_hits")

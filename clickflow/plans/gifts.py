@@ -10,7 +10,7 @@ from clickflow.operators.users import running_totals
 from clickflow.plans.inputs import gift_changes, rewards, stage
 from clickflow.sources.dimensions import read_dimension_changes as poll_changes
 
-HOUR_MS = 3_600_000
+MINUTE_MS = 60_000
 # Poll cursor the registered job uses for its second (incremental) poll.
 DEFAULT_SINCE = "2026-05-10T00:00:00Z"
 
@@ -43,16 +43,6 @@ def enrich_gifts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "anchor_id", "gift_id", "ts_ms", "version_time", "name", "points")
 
 
-def gift_trails(priced: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Gift names per anchor joined by '_' in event order, repeats kept.
-
-    Built in two levels so a busy anchor is not concatenated by one task:
-    ordered partial trails per (anchor, hour), then the hour pieces joined in
-    order per anchor (one piece per hour of activity).
-    """
-    return anchor_earnings(priced, bucket_ms).select("anchor_id", "trail")
-
-
 def anchor_totals(priced: DataFrame) -> DataFrame:
     """Exact points, reward count and unknown rewards per anchor."""
     return priced.groupBy("anchor_id").agg(
@@ -61,13 +51,15 @@ def anchor_totals(priced: DataFrame) -> DataFrame:
         F.count_if(~F.col("priced")).alias("unknown"))
 
 
-def anchor_earnings(priced: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+def anchor_earnings(priced: DataFrame, bucket_ms: int = MINUTE_MS) -> DataFrame:
     """Trail, exact points, rewards and unknown rewards per anchor in one pass.
 
-    Level one groups by (anchor, hour): an ordered partial trail and partial
-    sums.  Level two joins the pieces in hour order and adds the sums.  Both
-    levels shuffle only by anchor (and hour), and a busy anchor's rewards are
-    spread over its hours at level one.
+    The trail is the gift names in event order joined by '_', repeats kept.
+
+    Level one groups by (anchor, minute): an ordered partial trail and partial
+    sums.  Level two joins the pieces in time order and adds the sums.  So the
+    rewards of an anchor's busy hour are put in order by many tasks, and level
+    two has one row for each minute of activity.
     """
     pieces = priced.groupBy("anchor_id", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).alias("_bucket")).agg(
         F.expr("listagg(name, '_') WITHIN GROUP (ORDER BY ts_ms, seq, id)").alias("_piece"),

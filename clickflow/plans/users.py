@@ -10,6 +10,8 @@ from clickflow.operators import bloom
 from clickflow.operators import users as us
 from clickflow.plans.inputs import KEY, areas, geocoded, launches, stage
 
+DAY_MS = 86_400_000
+
 
 def located_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches with their area: dictionary, else payload, else geocoder answer.
@@ -51,30 +53,19 @@ def new_users_approx(spark: SparkSession, data_dir: str, bits: int | None = None
                      hashes: int = bloom.DEFAULT_HASHES) -> DataFrame:
     """New and returning launches per province, devices remembered in a Bloom filter.
 
-    Days are processed in order.  Within a day the earliest launch of each
-    device is found exactly; it counts as new unless the filter of all earlier
-    days says the device may have been seen (a false positive makes a new
-    device look returning, never the reverse).  By default the filter has ten to
-    twenty bits for each device, so its error does not grow with their number.
+    The earliest launch of each device and day is found exactly; it counts as new
+    unless the filter of all earlier days says the device may have been seen (a
+    false positive makes a new device look returning, never the reverse).  All
+    days are judged in one pass.  By default the filter has ten to twenty bits
+    for each device, so its error does not grow with their number.
     """
-    located = located_launches(spark, data_dir).withColumn("_day", F.floor(F.col("ts_ms") / F.lit(86_400_000)))
+    located = located_launches(spark, data_dir)
     bits = bits or bloom.bits_for(located.agg(F.approx_count_distinct("device_id")).first()[0])
-    days = [r["_day"] for r in located.select("_day").distinct().orderBy("_day").collect()]
-    seen = None
-    flagged_parts = []
-    for day in days:
-        todays = located.where(F.col("_day") == day)
-        firsts = todays.groupBy("device_id").agg(F.min(F.struct("ts_ms", "seq", "id")).alias("_f")) \
-            .select(F.col("_f.id").alias("id"), "device_id")
-        if seen is not None:
-            firsts = bloom.might_contain(firsts, "device_id", "id", seen, bits, hashes) \
-                .where(~F.col("maybe_seen")).drop("maybe_seen")
-        flagged_parts.append(stage(spark, firsts.select("id"), "new-devices"))
-        day_filter = bloom.build(todays.select("device_id").distinct(), "device_id", bits, hashes)
-        seen = stage(spark, day_filter if seen is None else bloom.merge(seen, day_filter), "device-filter")
-    new_ids = located.select("id").limit(0)
-    for part in flagged_parts:
-        new_ids = new_ids.unionByName(part)
-    flagged = located.join(new_ids.withColumn("is_first_seen", F.lit(1)), "id", "left") \
+    daily = located.groupBy("device_id", F.floor(F.col("ts_ms") / F.lit(DAY_MS)).alias("day")).agg(
+        F.min(F.struct("ts_ms", "seq", "id")).alias("_first")).select("device_id", "day", F.col("_first.id").alias("id"))
+    daily = stage(spark, daily, "daily-devices")
+    filters = bloom.daily_filter(daily, "device_id", "day", bits, hashes)
+    new = bloom.seen_before(daily, "device_id", "day", "id", filters, bits, hashes).where("not maybe_seen")
+    flagged = located.join(new.select("id", F.lit(1).alias("is_first_seen")), "id", "left") \
         .withColumn("is_first_seen", F.coalesce(F.col("is_first_seen"), F.lit(0)))
     return us.launches_by_province(flagged)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from clickflow.jobs import JOBS
+from clickflow.plans.gifts import anchor_earnings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 BATCH_JOBS = ["decode_events", "hot_products", "live_audience", "pair_visits", "anchor_gifts",
@@ -39,3 +40,13 @@ def test_message_is_parsed_once(spark, data_root):
     records = load(spark, os.path.join(data_root, "sf0.001"), "app_records")
     plan = decode_all(records)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_gift_trail_of_a_busy_hour(spark):
+    # Made-up rewards of one room within an hour, some at the same moment.
+    times = [(i * 7_919) % 3_600_000 // 50_000 * 50_000 for i in range(500)]
+    priced = spark.createDataFrame([("a", ts, i, f"m{i}", f"g{i % 9}", 0.5, True) for i, ts in enumerate(times)],
+                                   "anchor_id string, ts_ms long, seq long, id string, name string, points double, priced boolean")
+    row = anchor_earnings(priced).first()
+    assert row["trail"] == "_".join(f"g{i % 9}" for _, i in sorted((ts, i) for i, ts in enumerate(times)))
+    assert (row["points"], row["rewards"], row["unknown"]) == (250.0, 500, 0)
