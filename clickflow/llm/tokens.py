@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
+from itertools import compress, count
+from operator import not_
 
 import numpy as np
 
@@ -97,22 +100,44 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        # Nothing here refers to itself, and the collector would go through every piece again and again.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self._cache) > CACHED_PIECES:
             self._cache, self._older = {}, self._cache
-        pieces: list[list[str] | None] = []
+        # Of each text: its pieces, their ids where they are known, and the places where they are not.
+        cut: list[tuple[list[str], list[bytes | None], list[int]] | None] = []
         missing: set[str] = set()
+        known = self._cache.get
         for text in texts:
-            if not text or _SPACE_RUN.search(text):
-                pieces.append(None if text else [])
+            if text and _SPACE_RUN.search(text):
+                cut.append(None)
                 continue
-            own = text.split(" ")
-            own[0] = " " + own[0]
-            pieces.append(own)
-            missing.update(set(own).difference(self._cache))
-        self._learn(missing)
-        whole = iter(self._library([t for t, p in zip(texts, pieces) if p is None]))
-        ids = self._cache.__getitem__
-        return [next(whole) if p is None else b"".join(map(ids, p)) for p in pieces]
+            pieces = text.split(" ") if text else []
+            pieces[:1] = [" " + piece for piece in pieces[:1]]
+            ids = list(map(known, pieces))
+            gaps = list(compress(count(), map(not_, ids)))
+            missing.update([pieces[gap] for gap in gaps])
+            cut.append((pieces, ids, gaps))
+        self._learn(missing.difference(self._cache))
+        whole = iter(self._library([text for text, own in zip(texts, cut) if own is None]))
+        out = []
+        for own in cut:
+            if own is None:
+                out.append(next(whole))
+                continue
+            pieces, ids, gaps = own
+            for gap in gaps:
+                ids[gap] = self._cache[pieces[gap]]
+            out.append(b"".join(ids))
+        return out
 
 
 def encoder(path: str) -> TextEncoder:
