@@ -11,6 +11,12 @@ def test_geohash_vectors(spark):
     assert [r["g"] for r in got] == [r["want"] for r in got]
 
 
+def test_geohash_reads_each_coordinate_a_few_times():
+    # The size of the expression decides how much code is run for every row.
+    assert str(geohash("lat", "lon")).count("lat") < 20
+    assert str(geohash("lat", "lon", 12)).count("lon") < 30
+
+
 def test_date_hour_and_ids(spark):
     df = spark.createDataFrame([(1778371199999,), (1778371200000,), (1778371,)], "ms long")
     got = df.select(day_of_ms("ms").alias("d"), hour_of_ms("ms").alias("h")).collect()
