@@ -1,10 +1,15 @@
+import glob
 import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from clickflow.operators.area import geocode_points, with_geocoded_area
+from clickflow.session import work_dir
 from clickflow.sources.delimited import load_delimited
 from clickflow.sources.dimensions import read_area_file
+from clickflow.sources.topics import land_in_arrival_order
 
 
 def test_area_file_keeps_order(spark):
@@ -73,3 +78,14 @@ def test_key_value_hash_last_write_wins(spark):
     store.write(later, 2)
     got = {r["field"]: r["value"] for r in store.content().collect()}
     assert got == {"a-20260510": "3,4,2", "b-20260510": "2,2,0"}
+
+
+def test_records_land_in_arrival_order_by_file_time(spark):
+    landing = os.path.join(work_dir(spark, "landing"), "records")
+    rows = spark.range(3000).select(F.lit("app_log").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                    F.timestamp_seconds("id").alias("append_time"), F.lit(b"{}").alias("value"))
+    land_in_arrival_order(rows, landing, batches=3, files=2)
+    files = sorted(glob.glob(f"{landing}/*.parquet"), key=lambda file: os.stat(file).st_mtime_ns)
+    offsets = [[r.offset for r in spark.read.parquet(*files[i:i + 2]).collect()] for i in (0, 2, 4)]
+    assert len(files) == 6 and sum(map(len, offsets)) == 3000
+    assert max(offsets[0]) < min(offsets[1]) and max(offsets[1]) < min(offsets[2])
