@@ -105,7 +105,7 @@ def _packer(path: str, window: int, end_id: int, group_tokens: int):
             step = max(1, ENCODE_BYTES * len(doc_ids) // max(1, texts.nbytes))
             for at in range(0, len(doc_ids), step):
                 full = []
-                for doc_id, ids in zip(doc_ids[at:at + step], encode(texts.slice(at, step).to_pylist())):
+                for doc_id, ids in zip(doc_ids[at:at + step], encode(texts.slice(at, step))):
                     ids += end
                     total = len(ids) // 4
                     cut = total - total % window

@@ -56,7 +56,7 @@ def _writer(path: str, end_id: int, chunk_ids: int):
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1)
             step = max(1, ENCODE_BYTES * len(doc_ids) // max(1, texts.nbytes))
             for at in range(0, len(doc_ids), step):
-                for doc_id, ids in zip(doc_ids[at:at + step], encode(texts.slice(at, step).to_pylist())):
+                for doc_id, ids in zip(doc_ids[at:at + step], encode(texts.slice(at, step))):
                     if held and size + len(ids) // 4 >= chunk_ids:
                         yield chunk()
                     held.append((doc_id, ids + end))

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +56,25 @@ def test_cached_encoding_equals_the_library(encoder, texts):
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [e.ids for e in whole]
 
 
+PARTS = [" ", " ", "\n", "\r\n", "\t", "\v", "Word", "it", "'s", "'ll", "'", "7", "é", "e\u0301", "日本", "。", ".", "(", "”", "-",
+         "\u3000", "\xa0", "\u2028", "\u200b", "\x1f", "²", "<|endoftext|>"]
+
+
+@settings(max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), max_size=8))
+def test_texts_are_cut_where_the_library_cuts_them(encoder, texts):
+    whole = encoder._tokenizer.encode_batch(texts, add_special_tokens=False)
+    column = pa.array(["before", *texts]).slice(1)
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(column)] == [e.ids for e in whole]
+
+
+def test_known_words_are_looked_up_whatever_stands_around_them(encoder, monkeypatch):
+    encoder.encode(["if (red) then red blue.\n\n    then", "red\nblue"])
+    monkeypatch.setattr(encoder, "_library", lambda texts: [pytest.fail(f"encoded again: {text}") for text in texts])
+    text = "if (blue) then blue\n\n    then.\nred then red\n\n    then"
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == encoder._tokenizer.encode(text).ids
+
+
 @given(st.lists(st.integers(1, 31), max_size=60))
 def test_best_fit_picks_the_tightest_window(lengths):
     free, expected = [], [0] * len(lengths)
