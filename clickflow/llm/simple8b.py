@@ -38,14 +38,18 @@ def _selectors(values: np.ndarray) -> np.ndarray:
 
 
 def _word_starts(counts: np.ndarray) -> np.ndarray:
-    """Positions 0, 0 + counts[0], ... up to the end: doubled jumps reach them all in a few steps."""
+    """Positions 0, 0 + counts[0], ... up to the end: a walk over every 16th, then halved jumps for the rest."""
     n = len(counts)
     jump = np.append(np.minimum(np.arange(n) + counts, n), n)
     jumps = []
-    while n and (not jumps or jumps[-1][0] < n):
+    for _ in range(4):
         jumps.append(jump)
         jump = jump.take(jump, mode="wrap")
-    starts = np.zeros(min(n, 1), dtype=np.int64)
+    far, at, walked = memoryview(jump), 0, []
+    while at < n:
+        walked.append(at)
+        at = far[at]
+    starts = np.array(walked, dtype=np.int64)
     for jump in reversed(jumps):
         further = jump[starts]
         starts = np.concatenate([starts, further[further < n]])

@@ -68,7 +68,9 @@ class TextEncoder:
         self._cache: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        [self._line_break] = self._tokenizer.encode("\n", add_special_tokens=False).ids
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._opens[[i for token, i in vocabulary.items() if token.startswith("\u0120") or token == "\u010a"]] = True
         self.encode([""])  # Arrow loads some of its parts on first use
 
     def _library(self, texts: list[str]) -> list[bytes]:
@@ -76,15 +78,17 @@ class TextEncoder:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces, those that don't end in white space in runs with line breaks between them."""
+        """Encode pieces, those that don't end in white space in runs: a space or a line break opens each."""
         alone = [piece for piece in pieces if piece[-1].isspace()]
         self._cache.update(zip(alone, self._library(alone)))
-        words = [piece for piece in pieces if not piece[-1].isspace()]
-        runs = self._library(["\n".join(words[at:at + _JOINED]) + "\n" for at in range(0, len(words), _JOINED)])
-        ids = b"".join(runs)
-        ends = 4 * np.flatnonzero(np.frombuffer(ids, dtype="<u4") == self._line_break)
-        starts = [0, *(ends + 4).tolist()]
-        self._cache.update(zip(words, [ids[a:b] for a, b in zip(starts[:-1], ends.tolist())], strict=True))
+        words = [piece for piece in pieces if not piece[-1].isspace()] if alone else pieces
+        spaced = [piece[0] == " " for piece in words]
+        opened = [piece if space else "\n" + piece for piece, space in zip(words, spaced)]
+        ids = b"".join(self._library(["".join(opened[at:at + _JOINED]) for at in range(0, len(words), _JOINED)]))
+        starts = 4 * np.flatnonzero(self._opens[np.frombuffer(ids, dtype="<u4")])
+        ends = [*starts[1:].tolist(), len(ids)]
+        starts += np.where(spaced, 0, 4)  # without the line break
+        self._cache.update(zip(words, [ids[a:b] for a, b in zip(starts.tolist(), ends)], strict=True))
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         """Ids of each of these distinct pieces."""
