@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import WORD_BYTES, text_bytes
+from clickflow.llm.words import WORD_BYTES, text_bytes, text_parts
 from clickflow.tables import load
 
 WINDOW_WORDS = 10
@@ -111,7 +111,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = WIND
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [find_items(t, _worker_automaton(shared)) for t in text_bytes(batch.column("text"))]
+            rows = [find_items(t, _worker_automaton(shared)) for part in text_parts(batch, "text")
+                    for t in text_bytes(part.column("text"))]
             n_words, n_hit, items, spans = zip(*rows) if rows else ((),) * 4
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
@@ -129,8 +130,9 @@ def drop_contaminated_documents(docs: DataFrame, benchmark: DataFrame, size: int
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits = [find_items(t, _worker_automaton(shared))[1] for t in text_bytes(batch.column("text"))]
-            yield batch.filter(pa.array([hit == 0 for hit in hits], pa.bool_()))
+            for rows in text_parts(batch, "text"):
+                hits = [find_items(t, _worker_automaton(shared))[1] for t in text_bytes(rows.column("text"))]
+                yield rows.filter(pa.array([hit == 0 for hit in hits], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

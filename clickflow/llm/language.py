@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import stored
-from clickflow.llm.words import WORD_BYTES, text_bytes
+from clickflow.llm.words import WORD_BYTES, text_bytes, text_parts
 from clickflow.session import work_dir
 from clickflow.tables import load
 
@@ -80,8 +80,9 @@ def trigram_model(rows: DataFrame, languages: tuple[str, ...], markup: bool) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((len(languages), 1 << TRIGRAM_BITS), dtype=np.int64)
         for batch in batches:
-            for tag, text in zip(batch.column("tag").to_pylist(), text_bytes(batch.column("text"))):
-                seen[tag] += np.bincount(_trigrams(text, markup), minlength=seen.shape[1])
+            for rows in text_parts(batch, "text"):
+                for tag, text in zip(rows.column("tag").to_pylist(), text_bytes(rows.column("text"))):
+                    seen[tag] += np.bincount(_trigrams(text, markup), minlength=seen.shape[1])
         tag, trigram = np.nonzero(seen)
         yield pa.record_batch([pa.array(tag.astype(np.int32)), pa.array(trigram.astype(np.int32)),
                                pa.array(seen[tag, trigram])], ["tag", "trigram", "n"])
@@ -121,7 +122,8 @@ def weigh_evidence(rows: DataFrame, keys: list[str], languages: tuple[str, ...]
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prior = np.log([(1 - UNKNOWN_PRIOR) / len(languages)] * len(languages) + [UNKNOWN_PRIOR])
         for batch in batches:
-            logs = np.array([_likelihoods(shared.value, t, markup) for t in text_bytes(batch.column("text"))])
+            logs = np.array([_likelihoods(shared.value, t, markup) for part in text_parts(batch, "text")
+                             for t in text_bytes(part.column("text"))])
             logs = logs.reshape(-1, size)
             odds = np.exp(logs + prior - (logs + prior).max(1, keepdims=True)) if len(logs) else logs
             share = odds / odds.sum(1, keepdims=True)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.alignment import are_similar
 from clickflow.llm.components import connected_components, stored
-from clickflow.llm.words import hash_words, mix, shingles, slices, text_bytes
+from clickflow.llm.words import hash_words, mix, shingles, text_bytes, text_parts
 from clickflow.tables import load
 
 RUN_WORDS = 5
@@ -80,14 +80,13 @@ def order_minhash(words: np.ndarray) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = text_bytes(batch.column("text"))
-        for start, end in slices(texts):
-            hashes, bounds = hash_words(texts[start:end])
+        for rows in text_parts(batch, "text"):
+            texts = text_bytes(rows.column("text"))
+            hashes, bounds = hash_words(texts)
             own = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-            rows = batch.slice(start, end - start)
             yield pa.record_batch(
                 [rows.column("doc_id"), rows.column("text_hash"),
-                 pa.array([_digest(w, t) for w, t in zip(own, texts[start:end])], pa.binary()),
+                 pa.array([_digest(w, t) for w, t in zip(own, texts)], pa.binary()),
                  pa.array([order_minhash(w).view(np.int64) for w in own], pa.list_(pa.int64())),
                  # Sixteen bits of a word tell edits apart well enough.
                  pa.array([(w >> np.uint64(48)).astype("<u2").tobytes() for w in own], pa.binary())],
@@ -153,6 +152,7 @@ def _pairs_by_rare_runs(texts: DataFrame, least: float) -> DataFrame:
 
     With the runs of every text in one order, rare ones first, the first run that two texts share
     bounds how many they can share.  For near texts it lies among the first ``1 - least`` of both.
+    Near copies share many runs in a row, and meet at the first of these only.
     """
     counts = texts.sparkSession.sparkContext.broadcast(_run_counts(texts))
 
@@ -169,16 +169,19 @@ def _pairs_by_rare_runs(texts: DataFrame, least: float) -> DataFrame:
 
     node = texts.schema["node"].dataType.simpleString()
     begun = stored(texts.mapInArrow(begin, f"node {node}, class long, size int, runs array<long>"), "duplicate-rare-runs")
-    entries = begun.select("node", "class", "size", F.posexplode("runs").alias("at", "run"))
+    entries = (begun.select("node", "class", "size", "runs", F.posexplode("runs").alias("at", "run"))
+               .withColumn("before", F.get("runs", F.col("at") - 1)).drop("runs"))
     # Texts of a run's largest class are compared with those of other classes only.
     largest = (entries.groupBy("run", "class").agg(F.count("*").alias("texts"))
                .groupBy("run").agg(F.max(F.struct("texts", "class")).alias("most"), F.count("*").alias("classes"))
                .filter("classes > 1").select("run", F.col("most.class").alias("largest")))
-    shared = stored(entries.join(largest, "run").select("run", "node", "class", "size", (F.col("size") - F.col("at")).alias("rest"),
+    shared = stored(entries.join(largest, "run").select("run", "before", "node", "class", "size", (F.col("size") - F.col("at")).alias("rest"),
                                                         (F.col("class") == F.col("largest")).alias("main")), "duplicate-shared-runs")
     a, b = shared.filter("not main").alias("a"), shared.alias("b")
     enough = F.least("a.rest", "b.rest") >= least / (1 + least) * (F.col("a.size") + F.col("b.size")) - 1e-6
-    return (a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.class") != F.col("b.class")) & enough
+    # Texts with the same run before this one have met there, where they had even more runs left.
+    unmet = F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True))
+    return (a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.class") != F.col("b.class")) & enough & unmet
                    & (F.col("b.main") | (F.col("a.node") < F.col("b.node"))))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
 

@@ -23,6 +23,8 @@ END_ID = 1
 #: Remainders packed together in one task; more fill sequences better, fewer need less memory.
 GROUP_TOKENS = 8_000_000
 ENCODE_BYTES = 4 << 20
+#: Pieces handed on at once, at most 8 MB of ids.
+OUT_ROWS = 1000
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -91,14 +93,15 @@ def _packer(path: str, window: int, end_id: int, group_tokens: int):
                                     for i, c in enumerate(columns)],
                                    ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-        def flush() -> pa.RecordBatch:
+        def flush() -> Iterator[pa.RecordBatch]:
             nonlocal next_sequence, waiting
             placed, used = best_fit([r[2] for r in rest], window)
-            rows = [(*r, next_sequence + s, o) for r, (s, o) in zip(rest, placed)]
+            for at in range(0, len(rest), OUT_ROWS):
+                part = slice(at, at + OUT_ROWS)
+                yield out([(*r, next_sequence + s, o) for r, (s, o) in zip(rest[part], placed[part])])
             next_sequence += used
             waiting = 0
             rest.clear()
-            return out(rows)
 
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1)
@@ -119,9 +122,9 @@ def _packer(path: str, window: int, end_id: int, group_tokens: int):
                 if full:
                     yield out(full)
                 if waiting >= group_tokens:
-                    yield flush()
+                    yield from flush()
         if rest:
-            yield flush()
+            yield from flush()
 
     return pack
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import WORD_BYTES, hash_words, slices, text_bytes
+from clickflow.llm.words import WORD_BYTES, hash_words, text_bytes, text_parts
 from clickflow.tables import load
 
 WORD_BITS = 15
@@ -125,13 +125,12 @@ def is_held_out(doc_id: Column) -> Column:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = text_bytes(batch.column("text"))
-        for a, b in slices(texts):
-            of = features(texts[a:b])
+        for rows in text_parts(batch, "text"):
+            of = features(text_bytes(rows.column("text")))
             yield pa.record_batch(
                 [pa.array(np.split(of.words.astype(np.int32), of.bounds[1:-1]), pa.list_(pa.int32())),
                  pa.array(list(of.form.astype(np.int32)), pa.list_(pa.int32())),
-                 batch.column("quality").slice(a, b - a)], ["words", "form", "quality"])
+                 rows.column("quality")], ["words", "form", "quality"])
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> FactorisationMachine:
@@ -153,9 +152,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     return fit(of, found.column("quality").to_numpy().astype(float))
 
 
-def _batch_scores(model: FactorisationMachine, column: pa.Array) -> np.ndarray:
-    texts = text_bytes(column)
-    return np.concatenate([np.zeros(0)] + [model.score(features(texts[a:b])) for a, b in slices(texts)])
+def _batch_scores(model: FactorisationMachine, batch: pa.RecordBatch) -> np.ndarray:
+    return np.concatenate([np.zeros(0)] + [model.score(features(text_bytes(rows.column("text"))))
+                                           for rows in text_parts(batch, "text")])
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
@@ -164,7 +163,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(_batch_scores(shared.value, batch.column(1)))],
+            yield pa.record_batch([batch.column(0), pa.array(_batch_scores(shared.value, batch))],
                                   ["doc_id", "score"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -177,7 +176,7 @@ def keep_good_documents(docs: DataFrame, model: FactorisationMachine, least: flo
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_batch_scores(shared.value, batch.column("text")) >= least))
+            yield batch.filter(pa.array(_batch_scores(shared.value, batch) >= least))
 
     return docs.mapInArrow(keep, docs.schema)
 

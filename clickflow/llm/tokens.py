@@ -11,8 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Pieces in each of the two generations of a Python worker's cache, about 150 MB.
-CACHED_PIECES = 700_000
+#: Pieces in each of the two generations of a Python worker's cache, about 50 MB.  A dictionary with a few
+#: more takes twice the room for its table.
+CACHED_PIECES = 340_000
 _JOINED = 50
 _encoders: dict[str, "TextEncoder"] = {}
 

@@ -11,6 +11,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = 32
 _DIGITS, _UPPER, _LOWER = range(0x30, 0x3A), range(0x41, 0x5B), range(0x61, 0x7B)
@@ -66,6 +67,21 @@ def slices(texts: list[bytes], size: int = SLICE_BYTES) -> Iterator[tuple[int, i
         yield start, len(texts)
 
 
+def text_parts(batch: pa.RecordBatch, column: str | int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about ``size`` bytes of text, cut as by ``slices``.
+
+    Only the texts of one part at a time need to be Python objects, however large the batch is.
+    """
+    start, total = 0, 0
+    for i, length in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+        if total and total + (length or 0) > size:
+            yield batch.slice(start, i - start)
+            start, total = i, 0
+        total += length or 0
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
 def shingles(words: np.ndarray, k: int) -> np.ndarray:
     """Hashes of all runs of ``k`` words; a shorter text is one run, an empty one has none."""
     if len(words) == 0:

@@ -125,6 +125,19 @@ def test_near_texts_made_mostly_of_a_common_passage_are_linked(spark):
     assert got == {i: i // 2 * 2 for i, _ in rows}
 
 
+def test_near_copies_of_different_classes_meet_about_once(spark):
+    base = np.arange(1000, 1200, dtype="<u2")
+    copies = []
+    for i in range(20):  # each with a word of its own
+        words = base.copy()
+        words[10 * i] = i
+        copies.append((i, i % 2, bytearray(words.tobytes())))
+    texts = spark.createDataFrame(copies, "node long, class long, words binary")
+    pairs = [tuple(sorted(r)) for r in near_duplicates._pairs_by_rare_runs(texts, 0.8).collect()]
+    assert set(pairs) == {(a, b) for a in range(20) for b in range(a + 1, 20) if (b - a) % 2}
+    assert len(pairs) < 5 * len(set(pairs))
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())

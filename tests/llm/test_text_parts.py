@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,10 @@ from hypothesis import strategies as st
 
 from clickflow.llm import simple8b
 from clickflow.llm.alignment import are_similar
+from clickflow.llm.near_duplicates import _sketch
 from clickflow.llm.packing import best_fit
 from clickflow.llm.tokens import TextEncoder, tokenizer_path
-from clickflow.llm.words import hash_words
+from clickflow.llm.words import hash_words, text_parts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -114,3 +116,21 @@ def test_similarity_equals_full_alignment():
 
 def test_tokenizer_folder_can_be_given():
     assert os.path.dirname(tokenizer_path("/models")) == "/models"
+
+
+def test_texts_of_a_batch_are_cut_into_parts():
+    batch = pa.record_batch([pa.array(["aa", None, "b", "cccccc", "", "d"])], ["text"])
+    parts = [part.column("text").to_pylist() for part in text_parts(batch, "text", 3)]
+    assert parts == [["aa", None, "b"], ["cccccc"], ["", "d"]]
+    assert not list(text_parts(batch.slice(0, 0), "text"))
+
+
+def test_few_texts_of_a_large_batch_are_in_memory_at_once():
+    ids = pa.array(range(40), pa.int64())
+    batch = pa.record_batch([ids, ids, pa.array([" " * (1 << 20)] * 40)], ["doc_id", "text_hash", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in _sketch(iter([batch]))) == 40
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
