idle_room_stream: read and decode each batch once

Symptom: Every micro-batch was scanned and its JSON parsed twice, once for the events of the rooms and once for their viewers.
Evidence: The plan of a batch had two scans; replaying 160,476 messages in five batches read 647,301 rows, landing included, with 1,340 JVM CPU seconds per GB.
Fix: Room events are shuffled by message offset before the two steps part, so both read that one shuffle; the state keeps its layout, and running jobs go on from their checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1956 -> 1533 s, shuffle 2.87 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.16 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7858 -> 6876 s, shuffle 17.18 -> 17.68 GB, spill 0.00 -> 0.00 GB, read 31.04 -> 18.88 GB, longest task 78 -> 82 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 2016 -> 1873 s, shuffle 2.87 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.16 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -36,7 +36,7 @@ from clickflow.sources.catalogue import gift_change_stream
 from clickflow.sources.dimensions import GIFT_COLUMNS, poll_into_log
 from clickflow.streaming import products as sp
 from clickflow.streaming import state_functions
-from clickflow.streaming.dedup import once_per_message
+from clickflow.streaming.dedup import dealt_by_message, once_per_message
 from clickflow.streaming.facts import FactTable
 from clickflow.streaming.runner import start
 from clickflow.tables import load
@@ -63,6 +63,11 @@ def _p(folder: str, name: str) -> str:
     return os.path.join(folder, name)
 
 
+def _entering_devices(rooms: DataFrame, *columns: str) -> DataFrame:
+    """The device of each enter, and ``columns``; unlike a filter, this stays behind the shuffle of ``rooms``."""
+    return rooms.select(*columns, F.explode(F.when(F.col("is_enter"), F.array("device_id"))).alias("device_id"))
+
+
 # Product leaderboard ---------------------------------------------------------
 
 def start_window_counts(spark: SparkSession, records: DataFrame, folder: str, settings=None, trigger=None):
@@ -153,9 +158,9 @@ def start_idle_rooms(spark: SparkSession, records: DataFrame, folder: str, setti
     and viewers by blocks of devices, so a popular room reaches its own state as a few sums.
     """
     rooms = au.room_rows(decode_all(may_hold_event(records, sel.ROOM_ENTER, sel.ROOM_LEAVE)))
-    events = once_per_message(rooms.select(*KEY, "anchor_id", "ts_ms", "is_enter"),
-                              state_functions.sum_room_hours, state_functions.ROOM_PART_SCHEMA)
-    viewers = rooms.where("is_enter").select(
+    rooms = dealt_by_message(rooms.select(*KEY, "anchor_id", "device_id", "ts_ms", "is_enter"))
+    events = once_per_message(rooms, state_functions.sum_room_hours, state_functions.ROOM_PART_SCHEMA)
+    viewers = _entering_devices(rooms, "anchor_id", "ts_ms").select(
         "anchor_id", "device_id", "ts_ms", F.pmod(F.xxhash64("anchor_id"), F.lit(ROOM_BLOCKS)).alias("rooms"),
         F.pmod(F.xxhash64("device_id"), F.lit(VIEWER_BLOCKS)).alias("viewers")).groupBy("rooms", "viewers").transformWithStateInPandas(
         state_functions.ViewerHours(), state_functions.ROOM_PART_SCHEMA, "append", "none")
